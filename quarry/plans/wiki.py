@@ -131,7 +131,7 @@ SELECT dst, count(*)::BIGINT AS n_links, count(DISTINCT src)::BIGINT AS n_src
 FROM edges WHERE dst NOT IN (SELECT id FROM nodes) GROUP BY dst
 """
 
-WIKI_FILE_REPORT_SQL = _PAGES + """
+WIKI_FILE_REPORT_SQL = _PAGES + f"""
 SELECT c.file_name, count(*)::BIGINT AS n_lines,
        count(*) FILTER (WHERE kind = 'empty')::BIGINT AS n_empty,
        count(*) FILTER (WHERE kind = 'rejected')::BIGINT AS n_rejected,

@@ -63,8 +63,9 @@ def test_small_dump_ranks(spark, iterations, compat):
     assert got.keys() == EXPECTED[(iterations, compat)].keys()
     for k, v in EXPECTED[(iterations, compat)].items():
         assert got[k] == pytest.approx(v, abs=1e-8)
+    want = EXPECTED[(iterations, compat)]
     order = [r.id for r in graph.sort_by_rank(ranks).collect()]
-    assert order == ["C", "A", "B", "E"]
+    assert order == sorted(want, key=lambda k: (-round(want[k], 6), k))
 
 
 def test_resume_gives_same_ranks(spark, scratch_dir):
