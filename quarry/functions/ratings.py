@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 MIN_NAME_LENGTH = 10
 
 # A finite decimal number, optionally signed, with an optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-HEADER_PATTERN = r"^[0-9]+:$"
-BLANK_PATTERN = r"^\s*$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+HEADER_PATTERN = r"^[0-9]+:\z"
+BLANK_PATTERN = r"^\s*\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 # Rejection reasons, in the order in which they are tested.
 REASONS = ("file_name", "blank", "header", "field_count", "rating")

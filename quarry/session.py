@@ -18,16 +18,18 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def require_checkpoint_dir(spark: SparkSession) -> str:
-    """The checkpoint folder; raises when the session names none.
+    """The checkpoint folder, set on the session if it is not set yet.
 
     Iterative jobs cut their lineage with reliable checkpoints, which must live
-    in a folder every executor can reach.
+    in a folder every executor can reach.  The folder named by
+    ``spark.checkpoint.dir`` is used; when the session names none, a folder
+    under the session's warehouse directory (shared storage on a cluster) is
+    taken instead.
     """
     path = checkpoint_dir(spark)
     if not path:
-        raise RuntimeError(
-            f"set {CHECKPOINT_DIR_KEY} (or SparkContext.setCheckpointDir) to a shared folder"
-        )
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/_checkpoints/{spark.sparkContext.applicationId}"
     if not spark.sparkContext._jsc.getCheckpointDir().isPresent():
         spark.sparkContext.setCheckpointDir(path)
     return path
