@@ -109,6 +109,16 @@ def _final(spark: SparkSession, tables_dir: str, state_dir: str | None = None, k
     return space, centroids, history, final
 
 
+def cluster_items_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters as the original job produced them: centroids fed back as points
+    after the first round, one-sided seed lists and round-suffixed labels."""
+    m = canopy_model(spark, tables_dir)
+    space = _space(m)
+    centroids = kmeans.compat_kmeans(space, kmeans.seed_centroids(space, m.centres))
+    final = kmeans.assign(space, centroids)
+    return kmeans.cluster_members(kmeans.compat_labels(final))
+
+
 def kmeans_centroids(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """Centroids after six rounds over the items."""
     return _final(spark, tables_dir, state_dir)[1].means()

@@ -202,3 +202,8 @@ WHERE n / (sa.k + sb.k - n) >= 0.5
 MOVIE_RATERS_SQL = _PARSED + """
 SELECT item_id, count(DISTINCT user_id)::BIGINT AS n_users FROM valid GROUP BY item_id
 """
+
+MOVIE_COUNTS_SQL = _PARSED + """
+SELECT item_id, count(DISTINCT user_id)::BIGINT AS n_users, count(*)::BIGINT AS n_lines
+FROM valid GROUP BY item_id
+"""

@@ -222,3 +222,18 @@ def test_predictions_leave_the_rating_out(spark):
     preds = kmeans.rating_predictions(space, final).where(F.col("item_id") == "9").collect()
     # Item 9 shares cluster 1 with items 1 and 8; only item 1 has users 1-8.
     assert {r.user_id: r.predicted for r in preds} == {str(u): 5.0 for u in range(1, 9)}
+
+
+def test_compat_feeds_centroids_back(spark):
+    rows = []
+    rows += [("1", str(u), 1.0) for u in range(1, 9)]
+    rows += [("2", str(u), 2.0) for u in range(2, 10)]
+    rows += [("3", str(u), 2.0) for u in range(1, 10)]
+    rows += [("4", str(u), 3.0) for u in range(1, 10)]
+    for i in ("5", "6", "7"):
+        rows += [(i, str(u), 5.0) for u in range(1, 10)]
+    _, _, _, space, seeds = _pipeline(spark, rows)
+    centroids = kmeans.compat_kmeans(space, seeds)
+    final = kmeans.compat_labels(kmeans.assign(space, centroids))
+    got = {r.cluster_id: r.members for r in kmeans.cluster_members(final).collect()}
+    assert got == {"1_0_1_2_3_4_5": ["1", "2", "3"], "2_0_1_2_3_4_5": ["4", "5", "6", "7"]}
