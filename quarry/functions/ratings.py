@@ -45,31 +45,51 @@ def parse_date(s: Column) -> Column:
     return F.when(s.rlike(DATE_PATTERN), F.try_to_date(s, "yyyy-MM-dd"))
 
 
+# A valid line in one pattern: three comma fields once trailing commas are
+# dropped (so the third is not empty), the second a decimal number inside
+# optional white space.  Groups: user, rating text, date text.
+VALID_PATTERN = (
+    r"^([^,]*),\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*,([^,]+),*\z"
+)
+
+
+def _finite(x: Column) -> Column:
+    return ~F.isnan(x) & (F.abs(x) < F.lit(float("inf")))
+
+
 def parsed(file_name: Column, text: Column) -> Column:
-    """A struct describing a rating line: ids, rating, date text and validity.
+    """A struct with the fields of a valid rating line, or NULL for any other line.
 
-    Fields: ``item_id``, ``user_id``, ``rating`` (NULL unless valid), ``date_text``
-    (field 3 of a valid line), ``valid`` and ``reason`` (NULL when valid).
+    Fields: ``item_id``, ``user_id`` (field 1 verbatim), ``rating`` (field 2
+    as a double) and ``date_text`` (field 3).  One anchored pattern decides
+    validity, so the common case costs a single regular expression match.
     """
-    parts = fields(text)
-    n_fields = F.size(parts)
-    rating_text = trim_space(F.get(parts, 1))
-    number = rating_text.try_cast("double")
-    is_number = rating_text.rlike(NUMBER_PATTERN) & ~F.isnan(number) & (F.abs(number) < F.lit(float("inf")))
     item = item_id(file_name)
-    reason = (
-        F.when(item.isNull(), F.lit("file_name"))
+    # At most four parts, so the third never holds a comma.
+    parts = F.split(text, ",", 4)
+    rating = trim_space(F.get(parts, 1)).try_cast("double")
+    ok = item.isNotNull() & text.rlike(VALID_PATTERN) & _finite(rating)
+    return F.when(
+        ok,
+        F.struct(
+            item.alias("item_id"),
+            F.get(parts, 0).alias("user_id"),
+            rating.alias("rating"),
+            F.get(parts, 2).alias("date_text"),
+        ),
+    )
+
+
+def rejection_reason(file_name: Column, text: Column) -> Column:
+    """Why a line yields no rating: the first of ``REASONS`` that applies, else NULL."""
+    parts = fields(text)
+    rating = trim_space(F.get(parts, 1))
+    number = rating.try_cast("double")
+    is_number = rating.rlike(NUMBER_PATTERN) & _finite(number)
+    return (
+        F.when(item_id(file_name).isNull(), F.lit("file_name"))
         .when(text.rlike(BLANK_PATTERN), F.lit("blank"))
         .when(text.rlike(HEADER_PATTERN), F.lit("header"))
-        .when(n_fields != 3, F.lit("field_count"))
+        .when(F.size(parts) != 3, F.lit("field_count"))
         .when(~F.coalesce(is_number, F.lit(False)), F.lit("rating"))
     )
-    valid = reason.isNull()
-    return F.struct(
-        item.alias("item_id"),
-        F.when(valid, F.get(parts, 0)).alias("user_id"),
-        F.when(valid, number).alias("rating"),
-        F.when(valid, F.get(parts, 2)).alias("date_text"),
-        valid.alias("valid"),
-        reason.alias("reason"),
-    )

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.ratings import HEADER_PATTERN, item_id, parse_date, parsed
+from quarry.functions.ratings import HEADER_PATTERN, item_id, parse_date, parsed, rejection_reason
 
 # Association thresholds: items sharing this many raters are weakly/strongly associated.
 WEAK = 2
@@ -32,11 +32,12 @@ RATERS_RSD = 0.005
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
-    """Every distinct line with its parse: ``file_name, line_no, text, file_modified,
-    item_id, user_id, rating, date_text, valid, reason``."""
+    """Every line with the fields of its rating, NULL unless the line is valid:
+    ``file_name, line_no, text, file_modified, item_id, user_id, rating,
+    date_text, valid``."""
     p = parsed(F.col("file_name"), F.col("text"))
     return lines.select("file_name", "line_no", "text", "file_modified", p.alias("p")).select(
-        "file_name", "line_no", "text", "file_modified", "p.*"
+        "file_name", "line_no", "text", "file_modified", "p.*", F.col("p").isNotNull().alias("valid")
     )
 
 
@@ -50,8 +51,9 @@ def parse_ratings(lines: DataFrame) -> DataFrame:
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Lines that yield no rating, with the first reason that applies:
     ``file_name, line_no, text, reason``."""
-    return parsed_lines(lines).where(~F.col("valid")).select(
-        "file_name", "line_no", "text", "reason"
+    reason = rejection_reason(F.col("file_name"), F.col("text"))
+    return lines.select("file_name", "line_no", "text", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
     )
 
 
