@@ -242,21 +242,24 @@ def co_rating_counts(
     however many items that rater rated.  Each pair still meets exactly once.
     """
     l_n = left.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_l"))
-    r_n = right.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_r"))
-    buckets = l_n.join(r_n, "user_id").select(
+    if right is left:
+        sizes = l_n.withColumn("n_r", F.col("n_l"))
+    else:
+        r_n = right.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_r"))
+        sizes = l_n.join(r_n, "user_id")
+    # Only raters whose pair product exceeds the budget are split.
+    buckets = sizes.select(
         "user_id",
-        F.least(
-            F.col("n_l"),
-            F.greatest(F.lit(1), F.ceil(F.col("n_l") * F.col("n_r") / F.lit(budget))),
-        ).cast("int").alias("nb"),
-    )
-    a = left.join(buckets, "user_id").select(
+        F.least(F.col("n_l"), F.ceil(F.col("n_l") * F.col("n_r") / F.lit(budget))).cast("int").alias("nb"),
+    ).where(F.col("nb") > 1)
+    nb = F.coalesce(F.col("nb"), F.lit(1))
+    a = left.join(buckets, "user_id", "left").select(
         F.col("item_id").alias("item_a"), "user_id",
-        F.pmod(F.xxhash64("item_id"), F.col("nb")).cast("int").alias("salt"),
+        F.pmod(F.xxhash64("item_id"), nb).cast("int").alias("salt"),
     )
-    b = right.join(buckets, "user_id").select(
+    b = right.join(buckets, "user_id", "left").select(
         F.col("item_id").alias("item_b"), "user_id",
-        F.explode(F.sequence(F.lit(0), F.col("nb") - 1)).alias("salt"),
+        F.explode(F.sequence(F.lit(0), nb - 1)).alias("salt"),
     )
     cond = ["user_id", "salt"]
     pairs = a.join(b, cond)

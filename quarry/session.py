@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
@@ -36,9 +38,17 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` as a reliable checkpoint in the session's checkpoint folder."""
-    require_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` written as a Parquet table in the checkpoint folder and read back.
+
+    The plan runs once (a reliable RDD checkpoint would run it a second time to
+    write the checkpoint), the result sits in shared storage, and the returned
+    DataFrame's lineage starts at that table, so a lost executor costs a
+    re-read rather than a re-computation.
+    """
+    spark = df.sparkSession
+    folder = f"{require_checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return spark.read.parquet(folder)
 
 
 def hadoop_fs(spark: SparkSession, path: str):
