@@ -61,13 +61,17 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def wiki_pages(lines: DataFrame) -> DataFrame:
+def wiki_pages(lines: DataFrame, strict: bool = False) -> DataFrame:
     """One row per title with its ordered link targets: ``title, links``.
 
     Of several page lines with one title, the greatest link list wins (arrays
     compare element-wise in byte order, a prefix sorting first).  ``max`` is
     idempotent, so repeated copies of a line need no prior de-duplication.
+    With ``strict`` a non-empty line without a title raises instead of being
+    dropped.
     """
+    if strict and not rejected_lines(lines).isEmpty():
+        raise ValueError("the dump holds non-empty lines without a page title")
     return page_lines(lines).groupBy("title").agg(F.max("links").alias("links"))
 
 
@@ -194,6 +198,36 @@ def initial_ranks(graph: RankGraph) -> DataFrame:
     return graph.nodes.select("id", F.lit(1.0).alias("rank"))
 
 
+def attach_ranks(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """Reunite every weighted edge with its source's rank: ``src, dst, weight, rank``."""
+    return edges.join(ranks.withColumnRenamed("id", "src"), "src")
+
+
+def rank_contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+    """The share of rank each edge carries: ``src, dst, share`` (rank times weight)."""
+    return attach_ranks(edges, ranks).select(
+        "src", "dst", (F.col("rank") * F.col("weight")).alias("share")
+    )
+
+
+def incoming_rank(shares: DataFrame) -> DataFrame:
+    """Rank mass arriving at each target: ``id, mass`` (partial sums per task)."""
+    return shares.groupBy(F.col("dst").alias("id")).agg(F.sum("share").alias("mass"))
+
+
+def existing_pages(nodes: DataFrame, mass: DataFrame) -> DataFrame:
+    """Every node with its incoming mass, 0 when it has none: ``id, mass``."""
+    return nodes.select("id").join(mass, "id", "left").select(
+        "id", F.coalesce("mass", F.lit(0.0)).alias("mass")
+    )
+
+
+def damp_ranks(mass: DataFrame, damping: float = DAMPING, base: float | None = None) -> DataFrame:
+    """``(1 - d) + d * mass``, not divided by the node count: ``id, rank``."""
+    base = 1.0 - damping if base is None else base
+    return mass.select("id", (F.lit(damping) * F.col("mass") + F.lit(base)).alias("rank"))
+
+
 def pagerank_step(
     graph: RankGraph, ranks: DataFrame, damping: float = DAMPING, base: float | None = None
 ) -> DataFrame:
@@ -201,16 +235,8 @@ def pagerank_step(
 
     Nodes without in-links get ``1 - d``; ranks are not normalised.
     """
-    base = 1.0 - damping if base is None else base
-    mass = (
-        graph.edges.join(ranks.withColumnRenamed("id", "src"), "src")
-        .groupBy("dst")
-        .agg(F.sum(F.col("rank") * F.col("weight")).alias("mass"))
-        .withColumnRenamed("dst", "id")
-    )
-    return graph.nodes.join(mass, "id", "left").select(
-        "id", (F.lit(damping) * F.coalesce("mass", F.lit(0.0)) + F.lit(base)).alias("rank")
-    )
+    mass = incoming_rank(rank_contributions(graph.edges, ranks))
+    return damp_ranks(existing_pages(graph.nodes, mass), damping, base)
 
 
 def _params(compat: bool, damping: float | None) -> tuple[float, float | None]:

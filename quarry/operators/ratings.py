@@ -41,8 +41,13 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_ratings(lines: DataFrame) -> DataFrame:
-    """Valid rating lines: ``file_name, line_no, item_id, user_id, rating``."""
+def parse_ratings(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Valid rating lines: ``file_name, line_no, item_id, user_id, rating``.
+
+    Other lines are dropped, or with ``strict`` make the call raise.
+    """
+    if strict and not parsed_lines(lines).where(~F.col("valid")).isEmpty():
+        raise ValueError("the rating files hold lines that yield no rating")
     return parsed_lines(lines).where("valid").select(
         "file_name", "line_no", "item_id", "user_id", "rating"
     )

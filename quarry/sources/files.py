@@ -16,6 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.graph import wiki_pages
+from quarry.operators.ratings import parse_ratings
+from quarry.operators.text import doc_terms
+from quarry.sources.tables import distinct_corpus_lines
+
 
 def _decoded_path(uri) -> F.Column:
     # The metadata path is URL-encoded but leaves '+' alone; protect it first.
@@ -61,3 +66,22 @@ def read_named_lines(spark: SparkSession, path: str, name_column: str = "file_na
     return lines.select(
         F.substring_index("path", "/", -1).alias(name_column), "line_no", "text", "file_modified"
     )
+
+
+def read_tokens(spark: SparkSession, path: str) -> DataFrame:
+    """One row per term occurrence in the files under ``path``: ``doc_id, term``.
+
+    The document id is the file's base name; repeated lines are read once.
+    """
+    return doc_terms(distinct_corpus_lines(read_lines(spark, path)))
+
+
+def read_wiki(spark: SparkSession, path: str) -> DataFrame:
+    """The page table of a page-per-line dump under ``path``: ``title, links``."""
+    return wiki_pages(read_named_lines(spark, path).select("file_name", "line_no", "text"))
+
+
+def read_ratings(spark: SparkSession, path: str) -> DataFrame:
+    """Valid ratings of the per-movie files under ``path``: ``item_id, user_id, rating``."""
+    lines = read_named_lines(spark, path).distinct()
+    return parse_ratings(lines).select("item_id", "user_id", "rating")

@@ -86,3 +86,23 @@ def test_cluster_items_from_rating_files(spark, scratch_dir):
         "0000005\t0000005, 0000006",
         "0000007\t0000007",
     ]
+
+
+def test_file_readers_and_strict_mode(spark, scratch_dir):
+    from quarry.operators import graph, ratings
+    from quarry.sources import files
+
+    write_files(f"{scratch_dir}/corpus", CORPUS)
+    tokens = files.read_tokens(spark, f"{scratch_dir}/corpus")
+    assert tokens.where("doc_id = 'c d.txt' AND term = 'solo'").count() == 20
+    write_files(f"{scratch_dir}/wiki", {"wiki_000000.txt": DUMP})
+    pages = {r.title: r.links for r in files.read_wiki(spark, f"{scratch_dir}/wiki").collect()}
+    assert pages["B"] == ["C", "A", "A", "Missing"] and pages["D"] == []
+    lines = files.read_named_lines(spark, f"{scratch_dir}/wiki")
+    with pytest.raises(ValueError):
+        graph.wiki_pages(lines, strict=True)
+    write_files(f"{scratch_dir}/ratings", {"mv_0000007.txt": ["7:", "1,5,2005-01-01", "2,?,2005-01-01"]})
+    got = [tuple(r) for r in files.read_ratings(spark, f"{scratch_dir}/ratings").collect()]
+    assert got == [("0000007", "1", 5.0)]
+    with pytest.raises(ValueError):
+        ratings.parse_ratings(files.read_named_lines(spark, f"{scratch_dir}/ratings"), strict=True)
