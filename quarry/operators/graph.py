@@ -293,8 +293,9 @@ def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:
 def pagerank_converged(
     pages: DataFrame,
     damping: float = DAMPING,
-    tolerance: float = 1e-8,
-    max_iterations: int = 1000,
+    tolerance: float = 1e-7,
+    max_iterations: int = 2000,
+    block: int = 10,
     state_dir: str | None = None,
 ) -> DataFrame:
     """The fixed point of the damped update, each rank within ``tolerance`` relative.
@@ -303,24 +304,35 @@ def pagerank_converged(
     ranks by ``delta`` (L1) every rank is within ``d / (1 - d) * delta`` of the
     fixed point, and every rank is at least ``1 - d``.  Iteration stops once
     that bound, relative to ``1 - d``, is below ``tolerance``.
+
+    Updates run in blocks of ``block``: the first ``block - 1`` updates of a
+    block form one lazy plan, and only the block's last two rank vectors are
+    saved (snapshots under ``state_dir`` when given, else written tables),
+    so the convergence test costs one small job per block and a stopped run
+    resumes from its last saved update.
     """
     graph = rank_graph(pages)
     store = Snapshots(pages.sparkSession, state_dir) if state_dir else None
+
+    def save(df: DataFrame, step: int) -> DataFrame:
+        return store.write(df, step) if store else cut_lineage(df)
+
     done = store.last_step() if store else None
     ranks, step = (store.read(done), done) if done is not None else (initial_ranks(graph), 0)
     limit = tolerance * (1.0 - damping) * (1.0 - damping) / damping
-    while True:
-        if step >= max_iterations:
-            raise RuntimeError(f"PageRank did not converge in {max_iterations} updates")
-        step += 1
-        new = pagerank_step(graph, ranks, damping)
-        new = store.write(new, step) if store else cut_lineage(new)
+    while step < max_iterations:
+        lazy = ranks
+        for _ in range(block - 1):
+            lazy = pagerank_step(graph, lazy, damping)
+        before = save(lazy, step + block - 1) if block > 1 else ranks
+        ranks = save(pagerank_step(graph, before, damping), step + block)
+        step += block
         delta = (
-            new.join(ranks.withColumnRenamed("rank", "old"), "id")
+            ranks.join(before.withColumnRenamed("rank", "old"), "id")
             .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"))
             .first()
             .delta
         )
-        ranks = new
         if delta is None or delta <= limit:
             return ranks
+    raise RuntimeError(f"PageRank did not converge in {max_iterations} updates")
