@@ -33,11 +33,10 @@ RATERS_RSD = 0.005
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Every line with the fields of its rating, NULL unless the line is valid:
-    ``file_name, line_no, text, file_modified, item_id, user_id, rating,
-    date_text, valid``."""
+    the input columns plus ``item_id, user_id, rating, date_text, valid``."""
     p = parsed(F.col("file_name"), F.col("text"))
-    return lines.select("file_name", "line_no", "text", "file_modified", p.alias("p")).select(
-        "file_name", "line_no", "text", "file_modified", "p.*", F.col("p").isNotNull().alias("valid")
+    return lines.select(*lines.columns, p.alias("p")).select(
+        *lines.columns, "p.*", F.col("p").isNotNull().alias("valid")
     )
 
 

@@ -14,8 +14,8 @@ from quarry.operators import ratings as ops
 from quarry.sources.tables import rating_lines
 
 
-def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rating_lines(spark, tables_dir)
+def _lines(spark: SparkSession, tables_dir: str, with_time: bool = False) -> DataFrame:
+    return rating_lines(spark, tables_dir, with_time=with_time)
 
 
 def clean_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def ratings_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_ratings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each user's current rating per movie, the one on its latest valid line."""
-    valid = ops.current_line_candidates(_lines(spark, tables_dir))
+    valid = ops.current_line_candidates(_lines(spark, tables_dir, with_time=True))
     return ops.current_ratings(valid).drop("last")
 
 

@@ -40,11 +40,16 @@ def wiki_lines(spark: SparkSession, tables_dir: str, distinct: bool = True) -> D
     return df.distinct() if distinct else df
 
 
-def rating_lines(spark: SparkSession, tables_dir: str, distinct: bool = True) -> DataFrame:
-    """Rating file lines ``file_name, line_no, text, file_modified``."""
-    df = read_table(spark, tables_dir, "rating_lines").select(
-        "file_name", "line_no", "text", "file_modified"
-    )
+def rating_lines(
+    spark: SparkSession, tables_dir: str, distinct: bool = True, with_time: bool = True
+) -> DataFrame:
+    """Rating file lines ``file_name, line_no, text`` (and ``file_modified`` if
+    ``with_time``); each line once if ``distinct``.
+
+    Only the requested columns are read and shuffled by the de-duplication.
+    """
+    cols = ["file_name", "line_no", "text"] + (["file_modified"] if with_time else [])
+    df = read_table(spark, tables_dir, "rating_lines").select(*cols)
     return df.distinct() if distinct else df
 
 
