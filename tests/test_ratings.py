@@ -99,3 +99,35 @@ def test_merge_is_idempotent_and_order_free(spark):
     merged = ops.merge_current_ratings(ops.merge_current_ratings(empty, late), early)
     whole = ops.current_ratings(cand)
     assert sorted(map(tuple, merged.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_similar_items_prefix_filter_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(3)
+    rows = set()
+    # Made-up raters: a few hundred items, some large enough to be cut by the sketch,
+    # near-copies of each other, and heavy raters who rate almost everything.
+    base = [set(rng.sample(range(5000), rng.randint(2, 400))) for _ in range(60)]
+    for i, users in enumerate(base):
+        for copy in range(3):
+            kept = {u for u in users if rng.random() < 0.85} | set(rng.sample(range(5000), 5))
+            kept |= {9000 + h for h in range(8) if rng.random() < 0.9}
+            for u in kept:
+                rows.add((f"i{i:03d}_{copy}", str(u), 1.0))
+    clean = spark.createDataFrame(sorted(rows), "item_id string, user_id string, rating double")
+    got = {(r.item_a, r.item_b): r.jaccard for r in ops.similar_items(clean).collect()}
+    users = {}
+    for item, user, _ in rows:
+        users.setdefault(item, set()).add(user)
+    want = {}
+    items = sorted(i for i in users if len(users[i]) >= 2)
+    for x in range(len(items)):
+        for y in range(x + 1, len(items)):
+            a, b = users[items[x]], users[items[y]]
+            j = len(a & b) / len(a | b)
+            if j >= 0.5:
+                want[(items[x], items[y])] = j
+    assert got.keys() == want.keys()
+    for k, j in want.items():
+        assert got[k] == pytest.approx(j, rel=1e-12)
