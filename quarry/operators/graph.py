@@ -245,19 +245,25 @@ def _params(compat: bool, damping: float | None) -> tuple[float, float | None]:
     return (DAMPING if damping is None else damping), None
 
 
+# Updates chained in one lazy plan between lineage cuts when no state
+# folder asks for every update to be saved.
+CUT_EVERY = 5
+
+
 def pagerank(
     pages: DataFrame,
     iterations: int = ITERATIONS,
     damping: float | None = None,
     compat: bool = False,
     state_dir: str | None = None,
+    cut_every: int = CUT_EVERY,
 ) -> DataFrame:
     """Ranks after ``iterations`` updates from rank 1.0: ``id, rank``.
 
-    After every update the ranks are saved (as snapshot ``n`` under
-    ``state_dir`` when given, else as a reliable checkpoint), which cuts the
-    lineage; with ``state_dir`` a stopped run resumes from its last complete
-    update.
+    With ``state_dir`` the ranks are saved after every update (snapshot
+    ``n``) and a stopped run resumes from its last complete update.  Without
+    it, ``cut_every`` updates run as one lazy plan and the ranks are then
+    written to the checkpoint folder, which cuts the lineage.
     """
     d, base = _params(compat, damping)
     graph = rank_graph(pages, compat)
@@ -269,8 +275,11 @@ def pagerank(
     else:
         ranks, start = initial_ranks(graph), 0
     for step in range(start + 1, iterations + 1):
-        new = pagerank_step(graph, ranks, d, base)
-        ranks = store.write(new, step) if store else cut_lineage(new)
+        ranks = pagerank_step(graph, ranks, d, base)
+        if store:
+            ranks = store.write(ranks, step)
+        elif step % cut_every == 0 or step == iterations:
+            ranks = cut_lineage(ranks)
     return ranks
 
 
