@@ -237,3 +237,13 @@ def test_compat_feeds_centroids_back(spark):
     final = kmeans.compat_labels(kmeans.assign(space, centroids))
     got = {r.cluster_id: r.members for r in kmeans.cluster_members(final).collect()}
     assert got == {"1_0_1_2_3_4_5": ["1", "2", "3"], "2_0_1_2_3_4_5": ["4", "5", "6", "7"]}
+
+
+@pytest.mark.parametrize("method", ["candidate", "rater"])
+def test_dot_product_methods_agree(spark, method):
+    rows = _f4_rows()
+    _, _, _, space, seeds = _pipeline(spark, rows)
+    centroids, _ = kmeans.kmeans(space, seeds, rounds=1)
+    auto = sorted(map(tuple, kmeans.candidate_distances(space, centroids).collect()))
+    forced = sorted(map(tuple, kmeans.candidate_distances(space, centroids, method).collect()))
+    assert forced == auto
