@@ -25,11 +25,11 @@ from quarry.sources.snapshots import Snapshots
 
 DAMPING = 0.85
 ITERATIONS = 5
-# The original job widened the float literal 0.85f to double, and computed
+# Legacy damping: the float literal 0.85f widened to double, with
 # 1 - 0.85f in float before widening it.
 COMPAT_DAMPING = float(np.float32(0.85))
 COMPAT_BASE = float(np.float32(1.0) - np.float32(0.85))
-# Prefix the original job left on each page's first link target.
+# Prefix the legacy behaviour leaves on each page's first link target.
 COMPAT_FIRST_LINK_PREFIX = "L"
 
 
@@ -167,7 +167,7 @@ def rank_graph(pages: DataFrame, compat: bool = False) -> RankGraph:
     """Nodes and ``(src, dst, weight)`` edges that carry rank between nodes.
 
     With ``compat`` every page's first link points to its target with the
-    original job's leftover prefix, so its share reaches a node of that name
+    legacy leftover prefix, so its share reaches a node of that name
     or is lost.
     """
     spark = pages.sparkSession

@@ -110,7 +110,7 @@ def _final(spark: SparkSession, tables_dir: str, state_dir: str | None = None, k
 
 
 def cluster_items_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clusters as the original job produced them: centroids fed back as points
+    """Clusters with the legacy behaviour: centroids fed back as points
     after the first round, one-sided seed lists and round-suffixed labels."""
     m = canopy_model(spark, tables_dir)
     space = _space(m)

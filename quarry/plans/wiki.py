@@ -73,7 +73,7 @@ def pagerank(spark: SparkSession, tables_dir: str, iterations: int = ops.ITERATI
 
 
 def pagerank_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ranks as the original job computed them (first-link prefix, float damping)."""
+    """Ranks with the legacy behaviour kept: first links prefixed, damping as a 32-bit float."""
     return ops.pagerank(_pages(spark, tables_dir), compat=True)
 
 

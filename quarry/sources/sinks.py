@@ -1,6 +1,6 @@
 """Writers and readers for job results and intermediate state.
 
-Text results use the ``key<TAB>value`` line format of the original jobs.  State
+Text results use the ``key<TAB>value`` line format.  State
 that later runs reload (stop lists, rank state, item vectors, centroids) is
 kept as Parquet, which keeps arrays and maps typed and splits for parallel
 reads.  Sinks default to ``errorifexists`` so that a result is never silently
