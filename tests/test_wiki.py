@@ -111,3 +111,11 @@ def test_title_rules(spark):
     assert kinds[3][0] == "rejected"
     assert kinds[4] == ("page", "T x", ["a]b"])
     assert kinds[5][0] == "rejected"
+
+
+def test_adjacency_lists_round_trip(spark):
+    pages = wiki._pages(spark, data_dir("odd"))
+    rebuilt = graph.adjacency_lists(graph.link_edges(pages))
+    got = sorted((r.src, tuple(r.links)) for r in rebuilt.collect())
+    want = sorted((r.title, tuple(r.links)) for r in pages.where(F.size("links") > 0).collect())
+    assert got == want
