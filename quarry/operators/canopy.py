@@ -56,14 +56,15 @@ def greedy_independent_set(
     for _ in range(max_rounds):
         if undecided.isEmpty():
             break
-        blocked = live.select(*keys, F.col("item_b").alias("item_id"))
+        # An item may have many smaller neighbours; distinct pre-aggregates them.
+        blocked = live.select(*keys, F.col("item_b").alias("item_id")).distinct()
         centres = cut_lineage(undecided.join(blocked, keys + ["item_id"], "left_anti"))
         chosen.append(centres)
         # A new centre has no smaller undecided neighbour, so its neighbours
         # are the larger ends of its edges.
         covered = live.join(
             centres.select(*keys, F.col("item_id").alias("item_a")), keys + ["item_a"], "left_semi"
-        ).select(*keys, F.col("item_b").alias("item_id"))
+        ).select(*keys, F.col("item_b").alias("item_id")).distinct()
         gone = centres.unionByName(covered)
         undecided = cut_lineage(undecided.join(gone, keys + ["item_id"], "left_anti"))
         g = gone.select(*keys, F.col("item_id").alias("g"))

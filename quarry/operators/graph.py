@@ -152,18 +152,26 @@ def file_report(lines: DataFrame) -> DataFrame:
 
 
 class RankGraph:
-    """The static side of PageRank: nodes and weighted edges between nodes."""
+    """The static side of PageRank: nodes, weighted edges between nodes, and
+    the sources whose edges are split into buckets."""
 
-    def __init__(self, nodes: DataFrame, edges: DataFrame):
+    def __init__(self, nodes: DataFrame, edges: DataFrame, split: DataFrame):
         self.nodes = nodes
         self.edges = edges
+        self.split = split
 
     def unpersist(self) -> None:
         self.nodes.unpersist()
         self.edges.unpersist()
+        self.split.unpersist()
 
 
-def rank_graph(pages: DataFrame, compat: bool = False) -> RankGraph:
+# Edges one task may hold for a single source page before that page's edges
+# are spread over buckets by target.
+EDGE_BUDGET = 1 << 20
+
+
+def rank_graph(pages: DataFrame, compat: bool = False, edge_budget: int = EDGE_BUDGET) -> RankGraph:
     """Nodes and ``(src, dst, weight)`` edges that carry rank between nodes.
 
     With ``compat`` every page's first link points to its target with the
@@ -186,11 +194,27 @@ def rank_graph(pages: DataFrame, compat: bool = False) -> RankGraph:
         .agg(F.count(F.lit(1)).alias("k"))
         .join(nodes.select(F.col("id").alias("src"), "out_degree"), "src")
         .select("src", "dst", (F.col("k") / F.col("out_degree")).alias("weight"))
-        .repartition(n_parts, "src")
+    )
+    # A page linking to a large share of all pages would put all its edges in
+    # one task: its edges get a bucket from a hash of the target, and its rank
+    # is copied to each bucket when the ranks are attached.
+    split = (
+        weighted.groupBy("src")
+        .agg(F.ceil(F.count(F.lit(1)) / F.lit(edge_budget)).cast("int").alias("nb"))
+        .where(F.col("nb") > 1)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    salted = (
+        weighted.join(split, "src", "left")
+        .select(
+            "src", "dst", "weight",
+            F.pmod(F.xxhash64("dst"), F.coalesce("nb", F.lit(1))).cast("int").alias("salt"),
+        )
+        .repartition(n_parts, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     nodes = nodes.select("id").repartition(n_parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
-    return RankGraph(nodes, weighted)
+    return RankGraph(nodes, salted, split)
 
 
 def initial_ranks(graph: RankGraph) -> DataFrame:
@@ -198,14 +222,20 @@ def initial_ranks(graph: RankGraph) -> DataFrame:
     return graph.nodes.select("id", F.lit(1.0).alias("rank"))
 
 
-def attach_ranks(edges: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Reunite every weighted edge with its source's rank: ``src, dst, weight, rank``."""
-    return edges.join(ranks.withColumnRenamed("id", "src"), "src")
+def attach_ranks(graph: RankGraph, ranks: DataFrame) -> DataFrame:
+    """Reunite every weighted edge with its source's rank: ``src, dst, weight, rank``.
+
+    The rank of a split source is copied once per bucket of its edges.
+    """
+    copies = ranks.withColumnRenamed("id", "src").join(graph.split, "src", "left").select(
+        "src", "rank", F.explode(F.sequence(F.lit(0), F.coalesce("nb", F.lit(1)) - 1)).alias("salt")
+    )
+    return graph.edges.join(copies, ["src", "salt"]).select("src", "dst", "weight", "rank")
 
 
-def rank_contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+def rank_contributions(graph: RankGraph, ranks: DataFrame) -> DataFrame:
     """The share of rank each edge carries: ``src, dst, share`` (rank times weight)."""
-    return attach_ranks(edges, ranks).select(
+    return attach_ranks(graph, ranks).select(
         "src", "dst", (F.col("rank") * F.col("weight")).alias("share")
     )
 
@@ -235,7 +265,7 @@ def pagerank_step(
 
     Nodes without in-links get ``1 - d``; ranks are not normalised.
     """
-    mass = incoming_rank(rank_contributions(graph.edges, ranks))
+    mass = incoming_rank(rank_contributions(graph, ranks))
     return damp_ranks(existing_pages(graph.nodes, mass), damping, base)
 
 
@@ -257,6 +287,7 @@ def pagerank(
     compat: bool = False,
     state_dir: str | None = None,
     cut_every: int = CUT_EVERY,
+    edge_budget: int = EDGE_BUDGET,
 ) -> DataFrame:
     """Ranks after ``iterations`` updates from rank 1.0: ``id, rank``.
 
@@ -266,7 +297,7 @@ def pagerank(
     written to the checkpoint folder, which cuts the lineage.
     """
     d, base = _params(compat, damping)
-    graph = rank_graph(pages, compat)
+    graph = rank_graph(pages, compat, edge_budget)
     store = Snapshots(pages.sparkSession, state_dir) if state_dir else None
     done = store.last_step() if store else None
     if done is not None:

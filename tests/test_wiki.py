@@ -119,3 +119,13 @@ def test_adjacency_lists_round_trip(spark):
     got = sorted((r.src, tuple(r.links)) for r in rebuilt.collect())
     want = sorted((r.title, tuple(r.links)) for r in pages.where(F.size("links") > 0).collect())
     assert got == want
+
+
+@pytest.mark.parametrize("compat", [False, True])
+def test_split_sources_give_the_same_ranks(spark, compat):
+    pages = wiki._pages(spark, data_dir("odd"))
+    whole = {r.id: r.rank for r in graph.pagerank(pages, compat=compat).collect()}
+    split = {r.id: r.rank for r in graph.pagerank(pages, compat=compat, edge_budget=2).collect()}
+    assert split.keys() == whole.keys()
+    for k, v in whole.items():
+        assert split[k] == pytest.approx(v, rel=1e-12)
