@@ -155,7 +155,7 @@ class RankGraph:
     """The static side of PageRank: nodes, weighted edges between nodes, and
     the sources whose edges are split into buckets."""
 
-    def __init__(self, nodes: DataFrame, edges: DataFrame, split: DataFrame):
+    def __init__(self, nodes: DataFrame, edges: DataFrame, split: DataFrame | None):
         self.nodes = nodes
         self.edges = edges
         self.split = split
@@ -163,7 +163,8 @@ class RankGraph:
     def unpersist(self) -> None:
         self.nodes.unpersist()
         self.edges.unpersist()
-        self.split.unpersist()
+        if self.split is not None:
+            self.split.unpersist()
 
 
 # Edges one task may hold for a single source page before that page's edges
@@ -204,6 +205,13 @@ def rank_graph(pages: DataFrame, compat: bool = False, edge_budget: int = EDGE_B
         .where(F.col("nb") > 1)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    nodes = nodes.select("id").repartition(n_parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
+    if split.isEmpty():
+        # No heavy source: edges stay partitioned like the ranks, so attaching
+        # ranks needs no shuffle of the edges.
+        split.unpersist()
+        plain = weighted.repartition(n_parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
+        return RankGraph(nodes, plain, None)
     salted = (
         weighted.join(split, "src", "left")
         .select(
@@ -213,7 +221,6 @@ def rank_graph(pages: DataFrame, compat: bool = False, edge_budget: int = EDGE_B
         .repartition(n_parts, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    nodes = nodes.select("id").repartition(n_parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
     return RankGraph(nodes, salted, split)
 
 
@@ -227,6 +234,8 @@ def attach_ranks(graph: RankGraph, ranks: DataFrame) -> DataFrame:
 
     The rank of a split source is copied once per bucket of its edges.
     """
+    if graph.split is None:
+        return graph.edges.join(ranks.withColumnRenamed("id", "src"), "src")
     copies = ranks.withColumnRenamed("id", "src").join(graph.split, "src", "left").select(
         "src", "rank", F.explode(F.sequence(F.lit(0), F.coalesce("nb", F.lit(1)) - 1)).alias("salt")
     )
