@@ -7,7 +7,8 @@ Usage::
 
 ``IN`` is a folder of plain-text files (read recursively, one row per line)
 or a Parquet line table (a path ending in ``.parquet``).  ``OUT`` must not
-exist.  ``TMP`` holds state and side outputs (stop lists, rank state after
+exist, except for ``current_ratings_upsert``, which merges into the table
+kept at ``OUT`` (merging the same input twice changes nothing).  ``TMP`` holds state and side outputs (stop lists, rank state after
 every update, canopy centres, centroids after every round); a stopped
 iterative job given the same ``TMP`` resumes from its last saved step.
 """
@@ -103,6 +104,29 @@ def _clean(spark, args) -> DataFrame:
     return ratings.clean_ratings(ratings.parse_ratings(lines)).cache()
 
 
+def run_wiki_pages(spark, args) -> None:
+    temp = _need(args.temp, "--temp")
+    lines = named_input(spark, args.input).select("file_name", "line_no", "text").distinct().cache()
+    graph.rejected_lines(lines).write.parquet(f"{temp}/rejected")
+    save_parquet(graph.wiki_pages(lines), args.output)
+
+
+def run_rating_parse(spark, args) -> None:
+    temp = _need(args.temp, "--temp")
+    lines = named_input(spark, args.input).select("file_name", "line_no", "text").distinct().cache()
+    ratings.rejected_lines(lines).write.parquet(f"{temp}/rejected")
+    save_parquet(ratings.parse_ratings(lines), args.output)
+
+
+def run_ratings_clean(spark, args) -> None:
+    save_parquet(_clean(spark, args), args.output)
+
+
+def run_current_ratings_upsert(spark, args) -> None:
+    lines = named_input(spark, args.input).select("file_name", "line_no", "text", "file_modified")
+    ratings.CurrentRatingsTable(spark, args.output).merge(lines)
+
+
 def run_item_vectors(spark, args) -> None:
     save_parquet(ratings.item_vectors(_clean(spark, args)), args.output)
 
@@ -143,6 +167,10 @@ JOBS = {
     "inverted_index_given_stop_list": run_inverted_index_given_stop_list,
     "pagerank_initial": run_pagerank_initial,
     "pagerank": run_pagerank,
+    "wiki_pages": run_wiki_pages,
+    "rating_parse": run_rating_parse,
+    "ratings_clean": run_ratings_clean,
+    "current_ratings_upsert": run_current_ratings_upsert,
     "item_vectors": run_item_vectors,
     "canopy_clustering": run_canopy_clustering,
     "cluster_items": run_cluster_items,

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.ratings import HEADER_PATTERN, item_id, parse_date, parsed, rejection_reason
+from quarry.sources.snapshots import Snapshots
 
 # Association thresholds: items sharing this many raters are weakly/strongly associated.
 WEAK = 2
@@ -321,3 +322,48 @@ def similar_items(clean: DataFrame, threshold: float = JACCARD_CUT) -> DataFrame
     j = pairs.join(sa, "item_a").join(sb, "item_b")
     jac = F.col("n") / (F.col("ka") + F.col("kb") - F.col("n"))
     return j.select("item_a", "item_b", jac.alias("jaccard")).where(F.col("jaccard") >= threshold)
+
+
+class CurrentRatingsTable:
+    """A current-rating table kept in ``folder`` and merged into batch by batch.
+
+    Each version holds the table and a ledger of the ``(file_name,
+    line_no)`` lines merged so far; lines already in the ledger are skipped,
+    so applying the same input twice leaves the table unchanged, and inputs
+    may arrive in any order or split.  Versions are numbered snapshots, so an
+    interrupted merge leaves the previous version intact.
+    """
+
+    def __init__(self, spark, folder: str):
+        self.spark = spark
+        self.table = Snapshots(spark, f"{folder}/current")
+        self.ledger = Snapshots(spark, f"{folder}/ledger")
+
+    def _version(self) -> int:
+        steps = set(self.table.complete_steps()) & set(self.ledger.complete_steps())
+        return max(steps) if steps else 0
+
+    def current(self) -> DataFrame:
+        """The table: ``item_id, user_id, rating, rated_on, n_lines``."""
+        v = self._version()
+        if v == 0:
+            return self.spark.createDataFrame(
+                [], "item_id string, user_id string, rating double, rated_on date, n_lines bigint"
+            )
+        return self.table.read(v).drop("last")
+
+    def merge(self, lines: DataFrame) -> DataFrame:
+        """Merge rating lines (``file_name, line_no, text, file_modified``)."""
+        v = self._version()
+        candidates = current_line_candidates(lines.dropDuplicates(["file_name", "line_no"]))
+        if v:
+            seen = self.ledger.read(v)
+            new_lines = candidates.join(seen, ["file_name", "line_no"], "left_anti")
+            merged = merge_current_ratings(self.table.read(v), new_lines)
+            ledger = seen.unionByName(new_lines.select("file_name", "line_no"))
+        else:
+            merged = current_ratings(candidates)
+            ledger = candidates.select("file_name", "line_no")
+        self.ledger.write(ledger, v + 1)
+        self.table.write(merged, v + 1)
+        return self.current()

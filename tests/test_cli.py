@@ -1,5 +1,6 @@
 """The command-line jobs, from folders of plain-text files to text results."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -106,3 +107,33 @@ def test_file_readers_and_strict_mode(spark, scratch_dir):
     assert got == [("0000007", "1", 5.0)]
     with pytest.raises(ValueError):
         ratings.parse_ratings(files.read_named_lines(spark, f"{scratch_dir}/ratings"), strict=True)
+
+
+def test_upsert_is_idempotent_and_order_free(spark, scratch_dir):
+    from quarry.operators import ratings
+
+    # Made-up rating files: a later line replaces a rating, and one line repeats.
+    write_files(f"{scratch_dir}/a", {"mv_0000001.txt": ["1:", "7,3,2005-01-01", "8,4,2005-01-02"]})
+    write_files(f"{scratch_dir}/b", {"mv_0000002.txt": ["2:", "7,5,2006-01-01", "7,1,2006-02-01", "bad"]})
+    table = f"{scratch_dir}/table"
+    for src in ("b", "a", "b"):
+        cli.main(["current_ratings_upsert", "--input", f"{scratch_dir}/{src}", "--output", table], spark)
+    got = sorted(map(tuple, ratings.CurrentRatingsTable(spark, table).current().collect()))
+    assert got == [
+        ("0000001", "7", 3.0, dt.date(2005, 1, 1), 1),
+        ("0000001", "8", 4.0, dt.date(2005, 1, 2), 1),
+        ("0000002", "7", 1.0, dt.date(2006, 2, 1), 2),
+    ]
+
+
+def test_table_jobs(spark, scratch_dir):
+    write_files(f"{scratch_dir}/wiki", {"wiki_000000.txt": DUMP})
+    cli.main(["wiki_pages", "--input", f"{scratch_dir}/wiki", "--output", f"{scratch_dir}/pages", "--temp", f"{scratch_dir}/t1"], spark)
+    assert spark.read.parquet(f"{scratch_dir}/pages").count() == 5
+    assert spark.read.parquet(f"{scratch_dir}/t1/rejected").count() == 1
+    write_files(f"{scratch_dir}/r", {"mv_0000002.txt": ["2:", "7,5,2006-01-01", "7,1,2006-02-01", "bad"]})
+    cli.main(["rating_parse", "--input", f"{scratch_dir}/r", "--output", f"{scratch_dir}/parsed", "--temp", f"{scratch_dir}/t2"], spark)
+    assert spark.read.parquet(f"{scratch_dir}/parsed").count() == 2
+    assert {r.reason for r in spark.read.parquet(f"{scratch_dir}/t2/rejected").collect()} == {"header", "field_count"}
+    cli.main(["ratings_clean", "--input", f"{scratch_dir}/r", "--output", f"{scratch_dir}/clean"], spark)
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/clean").collect()] == [("0000002", "7", 5.0, 2)]
