@@ -70,3 +70,9 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = hadoop_fs(spark, path)
     return bool(fs.exists(jpath))
+
+
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` recursively; callers pass only folders they wrote themselves."""
+    fs, jpath = hadoop_fs(spark, path)
+    fs.delete(jpath, True)
