@@ -54,11 +54,14 @@ def greedy_independent_set(
     live = cut_lineage(edges.select(*keys, "item_a", "item_b").distinct())
     chosen: list[DataFrame] = []
     for _ in range(max_rounds):
-        if undecided.isEmpty():
+        if live.isEmpty():
+            # No strong edge is left among undecided items: all are centres.
+            chosen.append(undecided)
             break
         # An item may have many smaller neighbours; distinct pre-aggregates them.
         blocked = live.select(*keys, F.col("item_b").alias("item_id")).distinct()
-        centres = cut_lineage(undecided.join(blocked, keys + ["item_id"], "left_anti"))
+        # Centres stay a lazy plan over this round's written tables.
+        centres = undecided.join(blocked, keys + ["item_id"], "left_anti")
         chosen.append(centres)
         # A new centre has no smaller undecided neighbour, so its neighbours
         # are the larger ends of its edges.
@@ -66,15 +69,13 @@ def greedy_independent_set(
             centres.select(*keys, F.col("item_id").alias("item_a")), keys + ["item_a"], "left_semi"
         ).select(*keys, F.col("item_b").alias("item_id")).distinct()
         gone = centres.unionByName(covered)
-        undecided = cut_lineage(undecided.join(gone, keys + ["item_id"], "left_anti"))
         g = gone.select(*keys, F.col("item_id").alias("g"))
-        live = live.join(g.withColumnRenamed("g", "item_a"), keys + ["item_a"], "left_anti")
-        live = cut_lineage(live.join(g.withColumnRenamed("g", "item_b"), keys + ["item_b"], "left_anti"))
+        next_live = live.join(g.withColumnRenamed("g", "item_a"), keys + ["item_a"], "left_anti")
+        next_live = next_live.join(g.withColumnRenamed("g", "item_b"), keys + ["item_b"], "left_anti")
+        undecided = cut_lineage(undecided.join(gone, keys + ["item_id"], "left_anti"))
+        live = cut_lineage(next_live)
     else:
-        if not undecided.isEmpty():
-            raise RuntimeError(f"greedy centre choice did not finish in {max_rounds} rounds")
-    if not chosen:
-        return items.select(*keys, "item_id").limit(0)
+        raise RuntimeError(f"greedy centre choice did not finish in {max_rounds} rounds")
     result = chosen[0]
     for c in chosen[1:]:
         result = result.unionByName(c)

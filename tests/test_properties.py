@@ -102,3 +102,16 @@ def test_repartitioning_changes_nothing(spark):
     a = sorted(map(tuple, text_ops.inverted_index(lines).collect()))
     b = sorted(map(tuple, text_ops.inverted_index(lines.repartition(7, "text")).collect()))
     assert a == b
+
+
+def test_two_level_centres_have_no_strong_pair(spark):
+    tables = data_dir("odd")
+    clean = clusters.clean_ratings(spark, tables)
+    centres = canopy.canopy_centers_two_level(clean, n_blocks=3)
+    strong = ratings.strong_pairs(clean)
+    ids = centres.select("item_id")
+    between = strong.join(ids.withColumnRenamed("item_id", "item_a"), "item_a", "left_semi").join(
+        ids.withColumnRenamed("item_id", "item_b"), "item_b", "left_semi"
+    )
+    assert between.isEmpty()
+    assert centres.count() == centres.distinct().count() > 0
