@@ -195,23 +195,25 @@ def rank_graph(pages: DataFrame, compat: bool = False, edge_budget: int = EDGE_B
         .agg(F.count(F.lit(1)).alias("k"))
         .join(nodes.select(F.col("id").alias("src"), "out_degree"), "src")
         .select("src", "dst", (F.col("k") / F.col("out_degree")).alias("weight"))
+        .repartition(n_parts, "src")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    nodes = nodes.select("id").repartition(n_parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
     # A page linking to a large share of all pages would put all its edges in
     # one task: its edges get a bucket from a hash of the target, and its rank
-    # is copied to each bucket when the ranks are attached.
+    # is copied to each bucket when the ranks are attached.  Counting edges
+    # per source reads the persisted edges, already partitioned by source.
     split = (
         weighted.groupBy("src")
         .agg(F.ceil(F.count(F.lit(1)) / F.lit(edge_budget)).cast("int").alias("nb"))
         .where(F.col("nb") > 1)
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    nodes = nodes.select("id").repartition(n_parts, "id").persist(StorageLevel.MEMORY_AND_DISK)
     if split.isEmpty():
         # No heavy source: edges stay partitioned like the ranks, so attaching
         # ranks needs no shuffle of the edges.
         split.unpersist()
-        plain = weighted.repartition(n_parts, "src").persist(StorageLevel.MEMORY_AND_DISK)
-        return RankGraph(nodes, plain, None)
+        return RankGraph(nodes, weighted, None)
     salted = (
         weighted.join(split, "src", "left")
         .select(
@@ -221,6 +223,8 @@ def rank_graph(pages: DataFrame, compat: bool = False, edge_budget: int = EDGE_B
         .repartition(n_parts, "src", "salt")
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    salted.count()
+    weighted.unpersist()
     return RankGraph(nodes, salted, split)
 
 
