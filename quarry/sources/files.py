@@ -13,6 +13,7 @@ running sum per file is each block's first line number.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +23,10 @@ from quarry.operators.text import doc_terms
 from quarry.sources.tables import distinct_corpus_lines
 
 
+# Splits whose line offsets may be broadcast to every task (a few tens of MB).
+MAX_BROADCAST_BLOCKS = 200_000
+
+
 def _decoded_path(uri) -> F.Column:
     # The metadata path is URL-encoded but leaves '+' alone; protect it first.
     decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
@@ -52,6 +57,11 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         Window.unboundedPreceding, -1
     )
     blocks = blocks.withColumn("first_line", F.coalesce(F.sum("n").over(per_file), F.lit(0)))
+    # One row per input split: broadcast it when its size is checked to be
+    # small, so the text is never shuffled; otherwise join by hash.
+    blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    if blocks.count() <= MAX_BROADCAST_BLOCKS:
+        blocks = F.broadcast(blocks)
     return raw.join(blocks, ["uri", "block"]).select(
         _decoded_path(F.col("uri")).alias("path"),
         (F.col("first_line") + F.col("row_id") - F.col("first_id") + 1).alias("line_no"),

@@ -137,3 +137,20 @@ def test_table_jobs(spark, scratch_dir):
     assert {r.reason for r in spark.read.parquet(f"{scratch_dir}/t2/rejected").collect()} == {"header", "field_count"}
     cli.main(["ratings_clean", "--input", f"{scratch_dir}/r", "--output", f"{scratch_dir}/clean"], spark)
     assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/clean").collect()] == [("0000002", "7", 5.0, 2)]
+
+
+def test_line_numbers_of_raw_files(spark, scratch_dir):
+    from quarry.sources import files
+
+    lines = [f"line {i}" for i in range(1, 501)]
+    write_files(f"{scratch_dir}/n", {"a b+c%.txt": lines, "sub/z.txt": ["only"]})
+    # Small splits, so the big file is read in several blocks.
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+    try:
+        df = files.read_lines(spark, f"{scratch_dir}/n")
+        got = sorted((r.path.rsplit("/", 1)[-1], r.line_no, r.text) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = sorted([("a b+c%.txt", i, t) for i, t in enumerate(lines, 1)] + [("z.txt", 1, "only")])
+    assert got == want
