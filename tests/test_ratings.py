@@ -131,3 +131,16 @@ def test_similar_items_prefix_filter_matches_brute_force(spark):
     assert got.keys() == want.keys()
     for k, j in want.items():
         assert got[k] == pytest.approx(j, rel=1e-12)
+
+
+def test_split_raters_give_the_same_pair_counts(spark):
+    clean = ratings.clean_ratings(spark, data_dir("odd"))
+    cells = ops.item_users(clean)
+    whole = sorted(map(tuple, ops.co_rating_counts(cells, cells, ordered=True).collect()))
+    split = sorted(map(tuple, ops.co_rating_counts(cells, cells, ordered=True, budget=16).collect()))
+    assert split == whole
+    centres = cells.where(F.col("item_id") < "0005").select("item_id").distinct()
+    right = cells.join(centres, "item_id", "left_semi")
+    a = sorted(map(tuple, ops.co_rating_counts(cells, right).collect()))
+    b = sorted(map(tuple, ops.co_rating_counts(cells, right, budget=16).collect()))
+    assert a == b
