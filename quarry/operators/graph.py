@@ -135,6 +135,30 @@ def dangling_links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     )
 
 
+def reciprocal_links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Pairs of distinct nodes that link to each other: ``page_a, page_b, n_ab, n_ba``.
+
+    ``page_a < page_b``; ``n_ab`` counts the links from ``page_a`` to
+    ``page_b`` and ``n_ba`` the reverse.  Link counts per ordered pair are
+    aggregated first, so a page with thousands of repeated links adds one row
+    per target.
+    """
+    ids = nodes.select("id")
+    pairs = (
+        edges.join(ids.withColumnRenamed("id", "dst"), "dst", "left_semi")
+        .where(F.col("src") != F.col("dst"))
+        .groupBy("src", "dst")
+        .agg(F.count(F.lit(1)).alias("k"))
+    )
+    forward = pairs.where(F.col("src") < F.col("dst")).select(
+        F.col("src").alias("page_a"), F.col("dst").alias("page_b"), F.col("k").alias("n_ab")
+    )
+    backward = pairs.where(F.col("src") > F.col("dst")).select(
+        F.col("dst").alias("page_a"), F.col("src").alias("page_b"), F.col("k").alias("n_ba")
+    )
+    return forward.join(backward, ["page_a", "page_b"])
+
+
 def file_report(lines: DataFrame) -> DataFrame:
     """Per dump file: lines, empty, rejected and page lines, and link occurrences."""
     c = classified_lines(lines)

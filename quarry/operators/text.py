@@ -121,6 +121,23 @@ def document_frequency(lines: DataFrame) -> DataFrame:
     )
 
 
+def tf_idf(lines: DataFrame) -> DataFrame:
+    """TF-IDF weight of every term in every document: ``doc_id, term, n, tf_idf``.
+
+    ``n`` is the term's occurrences in the document and the weight is
+    ``n * ln(D / df)``, with ``D`` the number of documents and ``df`` those
+    containing the term; terms found in every document weigh 0.  ``D`` is a
+    single number computed first; everything else stays distributed.
+    """
+    pairs = term_occurrences(lines)
+    df = pairs.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    n_docs = lines.agg(F.count_distinct("doc_id")).first()[0]
+    return pairs.join(df, "term").select(
+        "doc_id", "term", "n",
+        (F.col("n") * F.log(F.lit(float(n_docs or 1)) / F.col("df"))).alias("tf_idf"),
+    )
+
+
 def document_stats(lines: DataFrame) -> DataFrame:
     """Per document: paths, lines, empty lines, tokens and terms.
 

@@ -79,6 +79,11 @@ def boolean_and_search(spark: SparkSession, tables_dir: str, query_terms=SEARCH_
     return ops.boolean_and_search(corpus_lines(spark, tables_dir), query_terms)
 
 
+def document_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """TF-IDF weight of every term in every document, for ranking search hits."""
+    return ops.tf_idf(corpus_lines(spark, tables_dir))
+
+
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sketched vocabulary size and document count."""
     return ops.approx_distinct_terms(corpus_lines(spark, tables_dir))
@@ -180,3 +185,10 @@ GROUP BY doc_id HAVING count(DISTINCT term) = 3
 DISTINCT_TERMS_SQL = _TERMS + """
 SELECT count(DISTINCT term)::BIGINT AS n_terms, count(DISTINCT doc_id)::BIGINT AS n_docs FROM occ
 """
+
+DOCUMENT_TF_IDF_SQL = _TERMS + """,
+per_doc AS (SELECT doc_id, term, count(*)::BIGINT AS n FROM occ GROUP BY doc_id, term),
+df AS (SELECT term, count(*) AS df FROM per_doc GROUP BY term)
+SELECT doc_id, term, n, n * ln((SELECT count(DISTINCT doc_id) FROM lines)::DOUBLE / df) AS tf_idf
+FROM per_doc JOIN df USING (term)
+"""

@@ -57,6 +57,12 @@ def wiki_dangling_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.dangling_links(ops.graph_nodes(pages), ops.link_edges(pages))
 
 
+def wiki_reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of graph nodes that link to each other, with the links each way."""
+    pages = _pages(spark, tables_dir)
+    return ops.reciprocal_links(ops.graph_nodes(pages), ops.link_edges(pages))
+
+
 def wiki_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dump file: lines, empty, rejected and page lines, links."""
     return ops.file_report(wiki_lines(spark, tables_dir))
@@ -131,6 +137,16 @@ SELECT dst, count(*)::BIGINT AS n_links, count(DISTINCT src)::BIGINT AS n_src
 FROM edges WHERE dst NOT IN (SELECT id FROM nodes) GROUP BY dst
 """
 
+WIKI_RECIPROCAL_LINKS_SQL = _PAGES + """,
+pairs AS (
+  SELECT src, dst, count(*)::BIGINT AS k FROM edges
+  WHERE dst IN (SELECT id FROM nodes) AND src <> dst GROUP BY src, dst
+)
+SELECT f.src AS page_a, f.dst AS page_b, f.k AS n_ab, b.k AS n_ba
+FROM pairs f JOIN pairs b ON b.src = f.dst AND b.dst = f.src
+WHERE f.src < f.dst
+"""
+
 WIKI_FILE_REPORT_SQL = _PAGES + f"""
 SELECT c.file_name, count(*)::BIGINT AS n_lines,
        count(*) FILTER (WHERE kind = 'empty')::BIGINT AS n_empty,

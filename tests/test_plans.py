@@ -14,9 +14,10 @@ LAZY = [
     text.word_count, text.term_frequencies, text.stop_word_discovery, text.inverted_index,
     text.inverted_index_given_stop_list, text.term_occurrences, text.document_frequency,
     text.document_stats, text.duplicate_documents, text.repeated_lines, text.boolean_and_search,
-    text.approx_distinct_terms, text.approx_top_terms,
+    text.approx_distinct_terms, text.approx_top_terms, text.document_tf_idf,
     wiki.wiki_page_links, wiki.wiki_rejected_lines, wiki.wiki_duplicate_titles, wiki.wiki_link_edges,
     wiki.wiki_graph_nodes, wiki.wiki_inlink_counts, wiki.wiki_dangling_links, wiki.wiki_file_report,
+    wiki.wiki_reciprocal_links,
     ratings.rating_parse, ratings.rating_rejected_lines, ratings.ratings_clean, ratings.item_vectors,
     ratings.item_associations, ratings.movie_rating_stats, ratings.user_activity, ratings.ratings_by_month,
     ratings.current_ratings_upsert, ratings.rating_file_report, ratings.rating_duplicates,

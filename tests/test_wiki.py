@@ -16,6 +16,7 @@ CASES = [
     ("wiki_inlink_counts", wiki.wiki_inlink_counts, wiki.WIKI_INLINK_COUNTS_SQL),
     ("wiki_dangling_links", wiki.wiki_dangling_links, wiki.WIKI_DANGLING_LINKS_SQL),
     ("wiki_file_report", wiki.wiki_file_report, wiki.WIKI_FILE_REPORT_SQL),
+    ("wiki_reciprocal_links", wiki.wiki_reciprocal_links, wiki.WIKI_RECIPROCAL_LINKS_SQL),
     ("pagerank_initial", wiki.pagerank_initial, wiki.PAGERANK_INITIAL_SQL),
     ("pagerank", wiki.pagerank, wiki.PAGERANK_SQL),
     ("pagerank_compat", wiki.pagerank_compat, wiki.PAGERANK_COMPAT_SQL),
