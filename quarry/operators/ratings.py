@@ -27,9 +27,10 @@ STRONG = 8
 # split into buckets (see ``co_rating_counts``).
 PAIR_BUDGET = 1 << 22
 
-# Relative standard deviation of the per-movie rater sketches; with 0.5% the
-# 99.9% quantile of the HyperLogLog++ error stays well under 2%.
-RATERS_RSD = 0.005
+# Relative standard deviation asked of the per-movie rater sketches: 0.7%
+# gives 2^15 registers (standard error about 0.58%), so an error above 2% is
+# a 3.5-sigma event, while each group's sketch stays half the size of 2^16.
+RATERS_RSD = 0.007
 
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
