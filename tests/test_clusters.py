@@ -247,3 +247,48 @@ def test_dot_product_methods_agree(spark, method):
     auto = sorted(map(tuple, kmeans.candidate_distances(space, centroids).collect()))
     forced = sorted(map(tuple, kmeans.candidate_distances(space, centroids, method).collect()))
     assert forced == auto
+
+
+def test_predictions_match_brute_force(spark):
+    tables = data_dir("odd")
+    space, _, _, final = clusters._final(spark, tables)
+    got = {(r.item_id, r.user_id): (r.cluster_id, r.rating, r.predicted)
+           for r in kmeans.rating_predictions(space, final).collect()}
+    cluster_of = {r.item_id: r.cluster_id for r in final.collect()}
+    cells = clean_cells("odd")
+    by_cluster_user = defaultdict(list)
+    for item, user, rating in cells:
+        by_cluster_user[(cluster_of[item], user)].append((item, rating))
+    assert len(got) == len(cells)
+    for item, user, rating in cells:
+        c = cluster_of[item]
+        others = [x for i, x in by_cluster_user[(c, user)] if i != item]
+        want = sum(others) / len(others) if others else None
+        g = got[(item, user)]
+        assert g[0] == c and g[1] == rating
+        assert g[2] == (None if want is None else pytest.approx(want, rel=1e-12))
+
+
+def test_two_level_centres_match_brute_force(spark):
+    tables = data_dir("odd")
+    clean = clusters.clean_ratings(spark, tables)
+    got = sorted(r.item_id for r in canopy.canopy_centers_two_level(clean, n_blocks=3).collect())
+    blocks = {
+        r.item_id: r.b
+        for r in canopy.rated_items(clean)
+        .select("item_id", F.pmod(F.xxhash64("item_id"), F.lit(3)).alias("b"))
+        .collect()
+    }
+    m = Model(clean_cells("odd"))
+    local = []
+    for b in sorted(set(blocks.values())):
+        chosen = []
+        for i in m.items:
+            if blocks[i] == b and all(m.n(i, c) < 8 for c in chosen):
+                chosen.append(i)
+        local += chosen
+    want = []
+    for i in sorted(local):
+        if all(m.n(i, c) < 8 for c in want):
+            want.append(i)
+    assert got == want
