@@ -8,7 +8,12 @@ Usage::
 ``IN`` is a folder of plain-text files (read recursively, one row per line)
 or a Parquet line table (a path ending in ``.parquet``).  ``OUT`` must not
 exist, except for ``current_ratings_upsert``, which merges into the table
-kept at ``OUT`` (merging the same input twice changes nothing).  ``TMP`` holds state and side outputs (stop lists, rank state after
+kept at ``OUT`` (merging the same input twice changes nothing).
+
+The ``stream_*`` jobs read Parquet line tables as they arrive in ``IN``,
+keep their result tables in ``OUT`` and their checkpoint in ``TMP``; a
+stopped job restarts from the checkpoint.  ``--once`` processes what has
+arrived and stops.  ``TMP`` holds state and side outputs (stop lists, rank state after
 every update, canopy centres, centroids after every round); a stopped
 iterative job given the same ``TMP`` resumes from its last saved step.
 """
@@ -22,10 +27,11 @@ from pyspark.sql import functions as F
 
 from quarry.operators import canopy, graph, kmeans, ratings
 from quarry.operators import text as text_ops
-from quarry.session import path_exists
+from quarry.session import list_children, path_exists
 from quarry.sources.files import read_lines, read_named_lines
 from quarry.sources.sinks import load_stop_words, save_parquet, save_stop_words, write_tsv
 from quarry.sources.tables import distinct_corpus_lines
+from quarry.streaming import jobs as streaming
 
 
 def _is_table(path: str) -> bool:
@@ -159,6 +165,28 @@ def run_cluster_items(spark, args) -> None:
     write_tsv(members, args.output, "cluster_id", "members")
 
 
+def _stream(job, table: str):
+    def run(spark, args) -> None:
+        temp = _need(args.temp, "--temp")
+        # The files already there fix the schema; an empty folder uses the default.
+        present = [n for n in list_children(spark, args.input) if not n.startswith(("_", "."))]
+        schema = spark.read.parquet(args.input).schema if present else STREAM_SCHEMAS[table]
+        lines = spark.readStream.schema(schema).parquet(args.input)
+        started = job(lines, args.output, temp, available_now=args.once)
+        for q in started if isinstance(started, list) else [started]:
+            q.awaitTermination()
+
+    return run
+
+
+# Columns of the line tables the streaming jobs read.
+STREAM_SCHEMAS = {
+    "corpus_lines": "path string, line_no bigint, text string, file_modified timestamp",
+    "wiki_lines": "file_name string, line_no bigint, text string, file_modified timestamp",
+    "rating_lines": "file_name string, line_no bigint, text string, file_modified timestamp",
+}
+
+
 JOBS = {
     "word_count": run_word_count,
     "term_frequencies": run_term_frequencies,
@@ -174,6 +202,11 @@ JOBS = {
     "item_vectors": run_item_vectors,
     "canopy_clustering": run_canopy_clustering,
     "cluster_items": run_cluster_items,
+    "stream_word_count": _stream(streaming.word_count_stream, "corpus_lines"),
+    "stream_inverted_index": _stream(streaming.inverted_index_stream, "corpus_lines"),
+    "stream_wiki_graph": _stream(streaming.wiki_graph_stream, "wiki_lines"),
+    "stream_rating_upsert": _stream(streaming.rating_upsert_stream, "rating_lines"),
+    "stream_movie_counts": _stream(streaming.movie_count_streams, "rating_lines"),
 }
 
 
@@ -187,6 +220,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--min-count", type=int, default=text_ops.STOP_MIN_COUNT)
     p.add_argument("--iterations", type=int, default=graph.ITERATIONS)
     p.add_argument("--rounds", type=int, default=kmeans.ROUNDS)
+    p.add_argument("--once", action="store_true", help="streams: process what has arrived, then stop")
     return p
 
 

@@ -154,3 +154,30 @@ def test_line_numbers_of_raw_files(spark, scratch_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     want = sorted([("a b+c%.txt", i, t) for i, t in enumerate(lines, 1)] + [("z.txt", 1, "only")])
     assert got == want
+
+
+def test_stream_command_restarts(spark, scratch_dir):
+    from conftest import assert_same, data_dir
+    from quarry.plans import text
+    from quarry.streaming import jobs
+
+    df = spark.read.parquet(os.path.join(data_dir("odd"), "corpus_lines.parquet"))
+    first, second = df.randomSplit([0.5, 0.5], seed=11)
+    src = f"{scratch_dir}/arrivals"
+    first.write.parquet(f"{src}/part=1")
+    args = ["stream_word_count", "--input", src, "--output", f"{scratch_dir}/out", "--temp", f"{scratch_dir}/ck", "--once"]
+    cli.main(args, spark)
+    second.write.parquet(f"{src}/part=2")
+    cli.main(args, spark)
+    assert_same(jobs.stream_word_counts(spark, f"{scratch_dir}/out"), text.WORD_COUNT_SQL, data_dir("odd"))
+
+
+def test_rating_stream_command(spark, scratch_dir):
+    from conftest import assert_same, data_dir
+    from quarry.plans import ratings
+    from quarry.streaming import jobs
+
+    src = f"{scratch_dir}/arrivals"
+    spark.read.parquet(os.path.join(data_dir("odd"), "rating_lines.parquet")).write.parquet(f"{src}/part=1")
+    cli.main(["stream_rating_upsert", "--input", src, "--output", f"{scratch_dir}/out", "--temp", f"{scratch_dir}/ck", "--once"], spark)
+    assert_same(jobs.stream_current_ratings(spark, f"{scratch_dir}/out"), ratings.CURRENT_RATINGS_UPSERT_SQL, data_dir("odd"))
