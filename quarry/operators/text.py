@@ -90,8 +90,12 @@ def inverted_index_with_stop_words(
     totals = pairs.groupBy("term").agg(F.sum("n").alias("n"))
     stop = stop_words(totals, min_count)
     kept_terms = totals.where(F.col("n") < min_count).select("term")
-    index = posting_lists(pairs.join(kept_terms, "term", "left_semi"))
-    return index, stop
+    # An inner join with the (unique) kept terms rather than a semi join: the
+    # optimizer would push a semi join below the per-document aggregate and
+    # then drop that aggregate, so a shuffle join would move every raw term
+    # occurrence instead of each distinct (document, term) pair once.
+    kept_pairs = pairs.select("doc_id", "term").join(kept_terms, "term")
+    return posting_lists(kept_pairs), stop
 
 
 def inverted_index(lines: DataFrame, min_count: int = STOP_MIN_COUNT) -> DataFrame:
