@@ -394,9 +394,22 @@ def pagerank_converged(
     def save(df: DataFrame, step: int) -> DataFrame:
         return store.write(df, step) if store else cut_lineage(df)
 
+    def moved(new: DataFrame, old: DataFrame) -> float | None:
+        return (
+            new.join(old.withColumnRenamed("rank", "old"), "id")
+            .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"))
+            .first()
+            .delta
+        )
+
     done = store.last_step() if store else None
     ranks, step = (store.read(done), done) if done is not None else (initial_ranks(graph), 0)
     limit = tolerance * (1.0 - damping) * (1.0 - damping) / damping
+    if done is not None and (done - 1) in store.complete_steps():
+        # A finished run that is started again returns its saved result.
+        delta = moved(ranks, store.read(done - 1))
+        if delta is None or delta <= limit:
+            return ranks
     while step < max_iterations:
         lazy = ranks
         for _ in range(block - 1):
@@ -404,12 +417,7 @@ def pagerank_converged(
         before = save(lazy, step + block - 1) if block > 1 else ranks
         ranks = save(pagerank_step(graph, before, damping), step + block)
         step += block
-        delta = (
-            ranks.join(before.withColumnRenamed("rank", "old"), "id")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"))
-            .first()
-            .delta
-        )
+        delta = moved(ranks, before)
         if delta is None or delta <= limit:
             return ranks
     raise RuntimeError(f"PageRank did not converge in {max_iterations} updates")

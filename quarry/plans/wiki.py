@@ -68,14 +68,21 @@ def wiki_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.file_report(wiki_lines(spark, tables_dir))
 
 
-def pagerank_initial(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ranks after the first update from rank 1.0."""
-    return ops.pagerank(_pages(spark, tables_dir), iterations=1)
+def pagerank_initial(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Ranks after the first update from rank 1.0 (saved under ``state_dir`` if given)."""
+    return ops.pagerank(_pages(spark, tables_dir), iterations=1, state_dir=state_dir)
 
 
-def pagerank(spark: SparkSession, tables_dir: str, iterations: int = ops.ITERATIONS) -> DataFrame:
-    """Ranks after five updates, in descending rank order."""
-    return ops.sort_by_rank(ops.pagerank(_pages(spark, tables_dir), iterations=iterations))
+def pagerank(
+    spark: SparkSession, tables_dir: str, iterations: int = ops.ITERATIONS, state_dir: str | None = None
+) -> DataFrame:
+    """Ranks after five updates, in descending rank order.
+
+    With ``state_dir`` the ranks are saved after every update and a stopped
+    run resumes from the last saved one.
+    """
+    ranks = ops.pagerank(_pages(spark, tables_dir), iterations=iterations, state_dir=state_dir)
+    return ops.sort_by_rank(ranks)
 
 
 def pagerank_compat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,9 +95,9 @@ def top_ranked_pages(spark: SparkSession, tables_dir: str, k: int = 100) -> Data
     return ops.top_ranked(ops.pagerank(_pages(spark, tables_dir)), k)
 
 
-def pagerank_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fixed point of the damped update."""
-    return ops.pagerank_converged(_pages(spark, tables_dir))
+def pagerank_converged(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+    """The fixed point of the damped update (resumable from ``state_dir``)."""
+    return ops.pagerank_converged(_pages(spark, tables_dir), state_dir=state_dir)
 
 
 _TITLE = (

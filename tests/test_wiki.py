@@ -130,3 +130,11 @@ def test_split_sources_give_the_same_ranks(spark, compat):
     assert split.keys() == whole.keys()
     for k, v in whole.items():
         assert split[k] == pytest.approx(v, rel=1e-12)
+
+
+def test_converged_resumes_from_saved_updates(spark, scratch_dir):
+    tables = data_dir("odd")
+    state = f"{scratch_dir}/fixed"
+    first = {r.id: r.rank for r in wiki.pagerank_converged(spark, tables, state_dir=state).collect()}
+    again = {r.id: r.rank for r in wiki.pagerank_converged(spark, tables, state_dir=state).collect()}
+    assert again == first
