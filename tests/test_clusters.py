@@ -292,3 +292,13 @@ def test_two_level_centres_match_brute_force(spark):
         if all(m.n(i, c) < 8 for c in want):
             want.append(i)
     assert got == want
+
+
+def test_small_catalogue_legacy_mode(spark):
+    _, _, _, space, seeds = _pipeline(spark, _f4_rows())
+    assert sorted(r.canopy_id for r in kmeans.one_sided_seeds(seeds).canopies.where("cluster_id = '3'").collect()) == ["3"]
+    centroids = kmeans.compat_kmeans(space, seeds)
+    final = kmeans.compat_labels(kmeans.assign(space, centroids))
+    got = {r.cluster_id: r.members for r in kmeans.cluster_members(final).collect()}
+    s = "_0_1_2_3_4_5"
+    assert got == {"1" + s: ["1", "8", "9"], "3" + s: ["2", "3", "4"], "5" + s: ["5", "6"], "7" + s: ["7"]}
