@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from quarry.functions.ratings import parsed, rejection_reason
 from quarry.functions.text import terms, tokens
 from quarry.operators import canopy, ratings
 from quarry.operators import text as text_ops
@@ -115,3 +116,20 @@ def test_two_level_centres_have_no_strong_pair(spark):
     )
     assert between.isEmpty()
     assert centres.count() == centres.distinct().count() > 0
+
+
+# Made-up rating-line fragments: ids, numbers in several spellings, white
+# space, dates, separators and junk.
+PIECES = ["7", "07", "4", " 4", "3.5", "-2", "1e1", "four", "?", "", " ", "\t", "2005-01-01", "2005-13-40", ",", ",,", ":", "web"]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES), max_size=7).map("".join), min_size=1, max_size=40))
+def test_rating_validity_agrees_with_rejection_reasons(spark, texts):
+    df = spark.createDataFrame([("mv_0000001.txt", t) for t in texts], "file_name string, text string")
+    rows = df.select(
+        parsed(F.col("file_name"), F.col("text")).isNotNull().alias("valid"),
+        rejection_reason(F.col("file_name"), F.col("text")).alias("reason"),
+    ).collect()
+    for t, r in zip(texts, rows):
+        assert r.valid == (r.reason is None), t
