@@ -1,0 +1 @@
+"""Column expressions: tokenizers, wiki title and link extraction, rating-line parsing."""

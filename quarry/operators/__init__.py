@@ -1,0 +1 @@
+"""DataFrame operators for corpora, link graphs, ratings, canopies and k-means."""

@@ -1,0 +1 @@
+"""Readers and writers: line tables, raw text files, text and Parquet sinks, numbered snapshots."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs and their batch-versioned result tables."""
