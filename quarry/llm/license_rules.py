@@ -122,7 +122,7 @@ FRAMES: tuple[tuple[int, str], ...] = (
         "(?:(?:sub)?licensed|released|distributed|available|provided|published|covered|redistribute it)"
         "(?: and or modify it)? (?:under|by)(?: the(?: terms| conditions)(?: and conditions)? of)?(?: the| an?)? {name}",
     ),
-    (2, "(?:spdx licen[cs]e identifier|licen[cs]e)(?: is)?(?: the)? {name}"),
+    (2, "(?:spdx licen[cs]e identifier|licen[cs]e (?:type|name|is))(?: the)? {name}"),
     (3, "{name}"),
 )
 
@@ -137,9 +137,8 @@ BASE_RULES: tuple[tuple[str, str, str], ...] = (
 )
 
 #: Every text that any rule matches contains one of these.
-GATE = ("licens", "licenc", " cc ", " cc0 ", " gpl", " lgpl", " agpl", " gnu ", " apache ", " bsd ", " mit ")
-GATE += (" wtfpl ", " cddl ", " eupl ", " openrail ", "creative commons", "public domain", "rights reserved")
-GATE += ("unauthorized", "as perl itself")
+GATE = ("licens", "licenc", " cc by ", " cc0 ", "gpl", " apache ", " bsd ", " freebsd ", " wtfpl ", " cddl ", " eupl ")
+GATE += ("openrail ", "creative commons", "public domain", "rights reserved", "unauthorized", "as perl itself")
 
 
 def rules() -> list[dict]:

@@ -8,7 +8,7 @@ suppressed, so "licensed under CC BY-NC" is one detection, not three.
 from __future__ import annotations
 
 import json
-import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,8 +31,7 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     Repeated rows each get a row, and other columns are ignored.
     """
     text = F.coalesce(F.col(text_column).cast("string"), F.lit(""))
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    words = F.trim(F.regexp_replace(lowered, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
+    words = F.trim(F.regexp_replace(F.lower(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " "))
     found = docs.select(F.col(id_column).alias("id"), words.alias("words"))
     n_words = F.length("words") - F.length(F.replace("words", F.lit(" "), F.lit(""))) + 1
     found = found.select(
@@ -42,7 +41,7 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     )
     best = F.lit(0.0)
     for priority in sorted(SCORES, reverse=True):
-        best = F.when(F.exists("all", lambda d, p=priority: d["priority"] == p), SCORES[priority]).otherwise(best)
+        best = F.when(F.array_contains(F.col("all")["priority"], priority), SCORES[priority]).otherwise(best)
     return found.select(
         F.col("id").alias(id_column),
         "n_words",
@@ -55,15 +54,21 @@ def find_licenses(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 def _detect(words: Column) -> Column:
     """Places of all rules; ``words`` has a space before and after every word."""
     known = F.from_json(F.lit(json.dumps(rules())), f"array<{_RULE}>")
+    keywords = F.array(*(F.lit(word) for word in sorted({r["word"] for r in rules()})))
     gate = F.lit(False)
     for part in GATE:
         gate = gate | F.contains(words, F.lit(part))
-    present = F.array_distinct(F.split(words, " "))
-    tried = F.filter(known, lambda r: F.array_contains(present, r["word"]))
-    found = F.flatten(F.transform(tried, lambda r: _places(words, r)))
+    present = F.array_intersect(keywords, F.split(words, " "))
+    tried = _bind(present, lambda own: F.filter(known, lambda r: F.array_contains(own, r["word"])))
+    found = _bind(words, lambda text: F.flatten(F.transform(tried, lambda r: _places(text, r))))
     return F.when(gate, found).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
+def _bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, and not again for every element that ``body`` goes through."""
+    return F.transform(F.array(value), body)[0]
+
+
 def _places(words: Column, rule: Column) -> Column:
     """Each match is put between two marks, and the marked words tell its place."""
     pattern = F.concat(F.lit("(?<= )(?:"), rule["pattern"], F.lit(")(?= )"))
@@ -77,7 +82,7 @@ def _places(words: Column, rule: Column) -> Column:
     place = lambda s, e: F.struct(
         (s - 1).alias("start"), e.alias("until"), rule["priority"].alias("priority"), rule["label"].alias("label")
     ).cast(_SPAN)
-    return F.when(words.rlike(pattern), F.zip_with(starts, ends, place)).otherwise(F.array().cast(f"array<{_SPAN}>"))
+    return F.when(F.rlike(words, pattern), F.zip_with(starts, ends, place)).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _unsuppressed(found: Column) -> Column:

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import benchmark_passages
+from quarry.llm.license_scan import find_licenses
 from quarry.llm.quality_rules import judge_documents
+from quarry.llm.secret_scan import ACCESS, ASSIGN, ENTROPY, HEX, find_secrets
 from quarry.llm.simhash_dedup import near_duplicate_groups
 from quarry.llm.substring_dedup import remove_repeated_passages
 from quarry.sources.tables import read_table
@@ -45,3 +47,33 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = judge_documents(read_table(spark, tables_dir, "documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "n_boilerplate_words")
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licences that every document names, and where the base phrases stand."""
+    found = find_licenses(read_table(spark, tables_dir, "documents"))
+    base, detected = F.col("base"), F.col("detections")
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["start"]).alias("first_word"),
+        F.array_max(base["start"]).alias("last_word"),
+        joined(base["label"]).alias("base_labels"),
+        joined(F.concat(base["label"], detected["label"])).alias("labels"),
+        "score",
+    )
+
+
+def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds credentials, by kind and place."""
+    found = find_secrets(read_table(spark, tables_dir, "documents"))
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in (ASSIGN, ACCESS, HEX)),
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"] != ENTROPY)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
