@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontamination import benchmark_passages
+from quarry.llm.html_extraction import extract_main_text
 from quarry.llm.license_scan import find_licenses
 from quarry.llm.quality_rules import judge_documents
 from quarry.llm.secret_scan import ACCESS, ASSIGN, ENTROPY, HEX, find_secrets
 from quarry.llm.simhash_dedup import near_duplicate_groups
 from quarry.llm.substring_dedup import remove_repeated_passages
+from quarry.llm.warc_bundles import read_bundles, write_bundles
+from quarry.session import require_checkpoint_dir
 from quarry.sources.tables import read_table
 
 
@@ -77,3 +82,25 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != ENTROPY)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = read_table(spark, tables_dir, "pages")
+    found = extract_main_text(pages.select(F.struct("page_id", "url").alias("page"), "html"), id_column="page")
+    return found.select("page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives of all web pages hold, read back from the files."""
+    pages = read_table(spark, tables_dir, "pages")
+    folder = f"{require_checkpoint_dir(spark).rstrip('/')}/archives/{uuid.uuid4().hex}"
+    write_bundles(pages, folder)
+    id_type = pages.schema["page_id"].dataType
+    return read_bundles(spark, folder).select(
+        F.col("page_id").cast(id_type),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        F.col("refers_to").cast(id_type),
+    )
