@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from quarry.llm.decontamination import benchmark_passages
 from quarry.llm.html_extraction import extract_main_text
 from quarry.llm.license_scan import find_licenses
+from quarry.llm.masked_scoring import score_documents
 from quarry.llm.quality_rules import judge_documents
 from quarry.llm.secret_scan import ACCESS, ASSIGN, ENTROPY, HEX, find_secrets
 from quarry.llm.simhash_dedup import near_duplicate_groups
+from quarry.llm.source_mixing import mix_sources
 from quarry.llm.substring_dedup import remove_repeated_passages
 from quarry.llm.warc_bundles import read_bundles, write_bundles
 from quarry.session import require_checkpoint_dir
@@ -104,3 +106,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         F.col("refers_to").cast(id_type),
     )
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document is under a masked language model of the whole corpus."""
+    return score_documents(read_table(spark, tables_dir, "documents"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In which passes and blocks of an even training mixture every document stands."""
+    mixed = mix_sources(read_table(spark, tables_dir, "documents"))
+    return mixed.select("doc_id", "source", "mix_weight", "mix_words", "mix_pass", "mix_block", "mix_order")
