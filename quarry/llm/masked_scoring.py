@@ -37,6 +37,9 @@ MASK_EVERY = 16
 #: Positions that go through the network together in scoring and in training.
 SCORED_AT_ONCE, TRAINED_AT_ONCE = 4096, 1024
 
+#: Masked words that one task trains on, in bytes, and how many tasks share those of one piece of text.
+TRAINING_BYTES, PIECES = 8 << 20, 8
+
 _NEIGHBOURS = [i for i in range(-SIDE, SIDE + 1) if i]
 
 
@@ -57,13 +60,23 @@ def score_documents(
     for bucket, n in totals.collect():  # at most BUCKETS rows
         counts[bucket] = n
     classes, within = group_words(counts)
-    network = train(learnt.select("masked"), classes, rounds, seed)
+    network = train(_deal(learnt.select("masked")), classes, rounds, seed)
     id_type = rows.schema["id"].dataType.simpleString()
     scored = rows.mapInArrow(_score(network, classes, within), f"id {id_type}, n_words long, log_likelihood double")
     per_word = F.col("log_likelihood") / F.nullif("n_words", F.lit(0))
     return scored.withColumn("log_likelihood_per_word", per_word).withColumnRenamed("id", id_column)
 
 
+def _deal(masked: DataFrame) -> DataFrame:
+    """The masked words dealt evenly to training tasks.
+
+    Tasks whose networks are averaged must see the same mixture.  Documents of
+    one source often lie together, and each would train a network of its own.
+    """
+    size = masked.agg(F.sum(F.octet_length("masked"))).first()[0] or 0
+    return cut_lineage(masked.repartition(size // TRAINING_BYTES + 1, F.xxhash64("masked")))
+
+
 def group_words(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The class of every bucket, and the log-probability of the bucket within its class.
 
@@ -162,7 +175,8 @@ def _gather(seed: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.Recor
             rng = np.random.default_rng([seed, number, len(items)])
             at = np.flatnonzero(rng.integers(0, MASK_EVERY, len(items)) == 0)
             masked = np.column_stack([neighbours_of(items, lengths, at, BUCKETS), items[at]])
-            yield made(rng.permutation(masked), np.zeros(0, np.int64))
+            for piece in np.array_split(rng.permutation(masked), PIECES):
+                yield made(piece, np.zeros(0, np.int64))
         yield made(np.zeros(0), counts)
 
     return run
@@ -229,7 +243,7 @@ def _score(
                 {
                     "id": batch.column("id"),
                     "n_words": pa.array(lengths),
-                    "log_likelihood": pa.array(np.bincount(text, logs, len(lengths))),
+                    "log_likelihood": pa.array(np.bincount(text, logs, len(lengths)), pa.float64()),
                 }
             )
 
