@@ -46,7 +46,11 @@ def extract_main_text(
     Repeated rows each get a row.  Other columns are ignored.
     """
     rows = pages.select(F.col(id_column).alias("id"), F.col(html_column).cast("string").alias("html"))
-    sample = rows.where("length(html) between 1 and 100000").orderBy(F.xxhash64("html"), "html").limit(sample_pages)
+    draw = F.xxhash64("id", "html")
+    # About twice as many pages as needed are drawn, so that no task sends the driver more than a few.
+    share = 2 * sample_pages / max(rows.count(), 1)
+    drawn = rows.where("length(html) between 1 and 100000").where(draw / F.lit(2.0**64) + 0.5 <= share)
+    sample = drawn.orderBy(draw, "html").limit(sample_pages)
     model = learn_layouts([r.html for r in sample.select("html").collect()], layouts)
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(_extract(model), f"id {id_type}, text string").withColumnRenamed("id", id_column)
