@@ -30,6 +30,7 @@ from quarry.operators import text as text_ops
 from quarry.session import list_children, path_exists
 from quarry.sources.files import read_lines, read_named_lines
 from quarry.sources.sinks import load_stop_words, save_parquet, save_stop_words, write_tsv
+from quarry.sources.snapshots import Snapshots, claim_state
 from quarry.sources.tables import distinct_corpus_lines
 from quarry.streaming import jobs as streaming
 
@@ -93,6 +94,7 @@ def _pages(spark, args) -> DataFrame:
 
 def run_pagerank(spark, args) -> None:
     temp = _need(args.temp, "--temp")
+    claim_state(spark, temp, args.input, "pagerank")
     ranks = graph.pagerank(_pages(spark, args), iterations=args.iterations, state_dir=f"{temp}/ranks")
     write_tsv(ranks, args.output, "id", "rank", sort_by=[F.desc("rank"), F.asc("id")])
 
@@ -102,6 +104,17 @@ def run_pagerank_initial(spark, args) -> None:
     run_pagerank(spark, args)
 
 
+def run_sort_saved_ranks(spark, args) -> None:
+    saved = Snapshots(spark, args.input)
+    if args.iterations not in saved.complete_steps():
+        raise ValueError(f"{args.input} holds no ranks after update {args.iterations}")
+    write_tsv(saved.read(args.iterations), args.output, "id", "rank", sort_by=[F.desc("rank"), F.asc("id")])
+
+
+def run_wiki_resolved_links(spark, args) -> None:
+    save_parquet(graph.resolve_links(_pages(spark, args)), args.output)
+
+
 def _clean(spark, args) -> DataFrame:
     lines = named_input(spark, args.input).select("file_name", "line_no", "text", "file_modified").distinct()
     if args.temp:
@@ -152,6 +165,7 @@ def run_canopy_clustering(spark, args) -> None:
 
 def run_cluster_items(spark, args) -> None:
     temp = _need(args.temp, "--temp")
+    claim_state(spark, temp, args.input, "cluster_items")
     clean = _clean(spark, args)
     centres_path = f"{temp}/centres"
     if not path_exists(spark, f"{centres_path}/_SUCCESS"):
@@ -195,7 +209,9 @@ JOBS = {
     "inverted_index_given_stop_list": run_inverted_index_given_stop_list,
     "pagerank_initial": run_pagerank_initial,
     "pagerank": run_pagerank,
+    "sort_saved_ranks": run_sort_saved_ranks,
     "wiki_pages": run_wiki_pages,
+    "wiki_resolved_links": run_wiki_resolved_links,
     "rating_parse": run_rating_parse,
     "ratings_clean": run_ratings_clean,
     "current_ratings_upsert": run_current_ratings_upsert,

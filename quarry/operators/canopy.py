@@ -17,8 +17,7 @@ is computed here in parallel rounds:
 Each round works only on the shrinking set of strong edges among undecided
 items, and both sides are checkpointed, so the plan never grows with the
 number of rounds.  The number of rounds is the longest chain of items each
-blocked by a smaller one; ``max_rounds`` turns a pathological chain into an
-error instead of a partial result.
+blocked by a smaller one.
 """
 
 from __future__ import annotations
@@ -30,7 +29,6 @@ from pyspark.sql import functions as F
 from quarry.operators.ratings import STRONG, WEAK, co_rating_counts, item_users, strong_pairs
 from quarry.session import cut_lineage
 
-MAX_ROUNDS = 10_000
 # Blocks of the two-level centre choice.
 DEFAULT_BLOCKS = 8
 
@@ -41,7 +39,7 @@ def rated_items(clean: DataFrame) -> DataFrame:
 
 
 def greedy_independent_set(
-    items: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS, group: str | None = None
+    items: DataFrame, edges: DataFrame, group: str | None = None
 ) -> DataFrame:
     """The lexicographically first maximal independent set: ``item_id`` (plus ``group``).
 
@@ -53,11 +51,8 @@ def greedy_independent_set(
     undecided = cut_lineage(items.select(*keys, "item_id").distinct())
     live = cut_lineage(edges.select(*keys, "item_a", "item_b").distinct())
     chosen: list[DataFrame] = []
-    for _ in range(max_rounds):
-        if live.isEmpty():
-            # No strong edge is left among undecided items: all are centres.
-            chosen.append(undecided)
-            break
+    # Every round decides at least the smallest undecided item.
+    while not live.isEmpty():
         # An item may have many smaller neighbours; distinct pre-aggregates them.
         blocked = live.select(*keys, F.col("item_b").alias("item_id")).distinct()
         # Centres stay a lazy plan over this round's written tables.
@@ -74,24 +69,22 @@ def greedy_independent_set(
         next_live = next_live.join(g.withColumnRenamed("g", "item_b"), keys + ["item_b"], "left_anti")
         undecided = cut_lineage(undecided.join(gone, keys + ["item_id"], "left_anti"))
         live = cut_lineage(next_live)
-    else:
-        raise RuntimeError(f"greedy centre choice did not finish in {max_rounds} rounds")
-    result = chosen[0]
-    for c in chosen[1:]:
+    # No strong edge is left among undecided items: all are centres.
+    result = undecided
+    for c in chosen:
         result = result.unionByName(c)
     return result
 
 
-def canopy_centers(clean: DataFrame, strong: int = STRONG, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def canopy_centers(clean: DataFrame, strong: int = STRONG) -> DataFrame:
     """Canopy centres chosen greedily in item id order: ``item_id``."""
-    return greedy_independent_set(rated_items(clean), strong_pairs(clean, strong), max_rounds)
+    return greedy_independent_set(rated_items(clean), strong_pairs(clean, strong))
 
 
 def canopy_centers_two_level(
     clean: DataFrame,
     strong: int = STRONG,
     n_blocks: int = DEFAULT_BLOCKS,
-    max_rounds: int = MAX_ROUNDS,
 ) -> DataFrame:
     """Centres chosen greedily within blocks of items, then among the block winners.
 
@@ -111,11 +104,11 @@ def canopy_centers_two_level(
         .where(F.col("ba") == F.col("bb"))
         .select(F.col("ba").alias("block"), "item_a", "item_b")
     )
-    local = greedy_independent_set(items, within, max_rounds, group="block").select("item_id")
+    local = greedy_independent_set(items, within, group="block").select("item_id")
     la = local.select(F.col("item_id").alias("item_a"))
     lb = local.select(F.col("item_id").alias("item_b"))
     among = pairs.join(la, "item_a", "left_semi").join(lb, "item_b", "left_semi")
-    result = greedy_independent_set(local, among, max_rounds)
+    result = greedy_independent_set(local, among)
     pairs.unpersist()
     return result
 

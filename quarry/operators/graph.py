@@ -106,33 +106,29 @@ def adjacency_lists(edges: DataFrame) -> DataFrame:
     )
 
 
+def _links_per_target(edges: DataFrame) -> DataFrame:
+    """Links and linking pages of every target: ``dst, n_links, n_src``.
+
+    Links are counted per page first, so a target that receives a large share
+    of all links is never gathered in one task.
+    """
+    per_pair = edges.groupBy("dst", "src").agg(F.count(F.lit(1)).alias("k"))
+    return per_pair.groupBy("dst").agg(F.sum("k").alias("n_links"), F.count(F.lit(1)).alias("n_src"))
+
+
 def inlink_counts(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Links each node receives from nodes: ``id, n_in, n_src`` (0 when none)."""
-    per_pair = (
-        edges.join(nodes.select(F.col("id").alias("dst")), "dst", "left_semi")
-        .groupBy("dst", "src")
-        .agg(F.count(F.lit(1)).alias("k"))
-    )
-    per_dst = per_pair.groupBy(F.col("dst").alias("id")).agg(
-        F.sum("k").alias("n_in"), F.count(F.lit(1)).alias("n_src")
-    )
-    return nodes.select("id").join(per_dst, "id", "left").select(
+    per_target = _links_per_target(edges).withColumnRenamed("dst", "id")
+    return nodes.select("id").join(per_target, "id", "left").select(
         "id",
-        F.coalesce("n_in", F.lit(0)).cast("bigint").alias("n_in"),
+        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_in"),
         F.coalesce("n_src", F.lit(0)).cast("bigint").alias("n_src"),
     )
 
 
 def dangling_links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Link targets that are not nodes: ``dst, n_links, n_src``."""
-    per_pair = (
-        edges.join(nodes.select(F.col("id").alias("dst")), "dst", "left_anti")
-        .groupBy("dst", "src")
-        .agg(F.count(F.lit(1)).alias("k"))
-    )
-    return per_pair.groupBy("dst").agg(
-        F.sum("k").alias("n_links"), F.count(F.lit(1)).alias("n_src")
-    )
+    return _links_per_target(edges).join(nodes.select(F.col("id").alias("dst")), "dst", "left_anti")
 
 
 def reciprocal_links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -167,7 +163,7 @@ def file_report(lines: DataFrame) -> DataFrame:
         F.count(F.when(F.col("kind") == "empty", 1)).alias("n_empty"),
         F.count(F.when(F.col("kind") == "rejected", 1)).alias("n_rejected"),
         F.count(F.when(F.col("kind") == "page", 1)).alias("n_pages"),
-        F.coalesce(F.sum(F.size("links")), F.lit(0)).cast("bigint").alias("n_links"),
+        F.coalesce(F.sum(F.when(F.col("kind") == "page", F.size("links"))), F.lit(0)).cast("bigint").alias("n_links"),
     ).select("file_name", "n_lines", "n_empty", "n_rejected", "n_pages", "n_links")
 
 
@@ -205,7 +201,9 @@ def rank_graph(pages: DataFrame, compat: bool = False, edge_budget: int = EDGE_B
     """
     spark = pages.sparkSession
     n_parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    nodes = graph_nodes(pages)
+    # Links are counted per pair before they meet the written nodes, so that
+    # Spark can split the join where one page receives a large share of them.
+    nodes = cut_lineage(graph_nodes(pages))
     edges = link_edges(pages)
     if compat:
         edges = edges.withColumn(
@@ -214,9 +212,9 @@ def rank_graph(pages: DataFrame, compat: bool = False, edge_budget: int = EDGE_B
             .otherwise(F.col("dst")),
         )
     weighted = (
-        edges.join(nodes.select(F.col("id").alias("dst")), "dst", "left_semi")
-        .groupBy("src", "dst")
+        edges.groupBy("src", "dst")
         .agg(F.count(F.lit(1)).alias("k"))
+        .join(nodes.select(F.col("id").alias("dst")), "dst", "left_semi")
         .join(nodes.select(F.col("id").alias("src"), "out_degree"), "src")
         .select("src", "dst", (F.col("k") / F.col("out_degree")).alias("weight"))
         .repartition(n_parts, "src")
@@ -356,6 +354,42 @@ def sort_by_rank(ranks: DataFrame) -> DataFrame:
     return ranks.orderBy(F.desc("rank"), F.asc("id"))
 
 
+def ranked_listing(ranks: DataFrame) -> DataFrame:
+    """All ranks in descending order with their 1-based position: ``position, id, rank``.
+
+    Positions come from the place of a row in its sorted partition and the sizes
+    of the partitions before it, so no task sees more than its own rows.
+    """
+    placed = cut_lineage(sort_by_rank(ranks).select("id", "rank", F.monotonically_increasing_id().alias("at")))
+    part, row = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
+    sizes = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))  # one row per partition
+    before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    numbered = placed.withColumn("part", part).join(before, "part")
+    return numbered.select((F.col("before") + row + 1).cast("bigint").alias("position"), "id", "rank").orderBy("position")
+
+
+def resolve_links(pages: DataFrame) -> DataFrame:
+    """The page that every link occurrence means: ``src, pos, dst, page``.
+
+    A target is taken verbatim if it is a title.  Else its label and anchor are
+    cut off, and then its first character is put in upper case.  A bare anchor
+    means the page itself.  ``page`` is null where no title fits.
+
+    Distinct targets are resolved before they are joined to the links, so a
+    frequent target costs no more than a rare one.
+    """
+    edges = link_edges(pages)
+    name = F.trim(F.substring_index(F.substring_index("dst", "|", 1), "#", 1))
+    upper = F.concat(F.upper(F.substring(name, 1, 1)), F.substring(name, 2, 2**30))
+    tries = edges.select("dst").distinct().select("dst", F.posexplode(F.array("dst", name, upper)).alias("rule", "page"))
+    titles = pages.select(F.col("title").alias("page"))
+    found = tries.join(titles, "page", "left_semi").groupBy("dst").agg(F.min_by("page", "rule").alias("page"))
+    own = F.when(F.startswith("dst", F.lit("#")), F.col("src"))
+    return edges.join(cut_lineage(found), "dst", "left").select(
+        "src", "pos", "dst", F.coalesce("page", own).alias("page")
+    )
+
+
 def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` highest ranks with their 1-based position: ``position, id, rank``.
 
@@ -377,10 +411,11 @@ def pagerank_converged(
 ) -> DataFrame:
     """The fixed point of the damped update, each rank within ``tolerance`` relative.
 
-    The update contracts the L1 norm by ``d``, so after a step that moved the
-    ranks by ``delta`` (L1) every rank is within ``d / (1 - d) * delta`` of the
-    fixed point, and every rank is at least ``1 - d``.  Iteration stops once
-    that bound, relative to ``1 - d``, is below ``tolerance``.
+    Let ``m`` be the largest change of any single rank in an update.  As the
+    update is linear and gives every node at least ``1 - d``, all ranks are then
+    within ``m / (1 - d - m)`` of the fixed point, relative to it.  Iteration
+    stops once that is below ``tolerance``, after as many updates for a large
+    graph as for a small one of the same shape.
 
     Updates run in blocks of ``block``: the first ``block - 1`` updates of a
     block form one lazy plan, and only the block's last two rank vectors are
@@ -397,14 +432,14 @@ def pagerank_converged(
     def moved(new: DataFrame, old: DataFrame) -> float | None:
         return (
             new.join(old.withColumnRenamed("rank", "old"), "id")
-            .agg(F.sum(F.abs(F.col("rank") - F.col("old"))).alias("delta"))
+            .agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"))
             .first()
             .delta
         )
 
     done = store.last_step() if store else None
     ranks, step = (store.read(done), done) if done is not None else (initial_ranks(graph), 0)
-    limit = tolerance * (1.0 - damping) * (1.0 - damping) / damping
+    limit = tolerance * (1.0 - damping) / (1.0 + tolerance)
     if done is not None and (done - 1) in store.complete_steps():
         # A finished run that is started again returns its saved result.
         delta = moved(ranks, store.read(done - 1))

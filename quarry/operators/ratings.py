@@ -27,11 +27,6 @@ STRONG = 8
 # split into buckets (see ``co_rating_counts``).
 PAIR_BUDGET = 1 << 22
 
-# Relative standard deviation asked of the per-movie rater sketches: 0.7%
-# gives 2^15 registers (standard error about 0.58%), so an error above 2% is
-# a 3.5-sigma event, while each group's sketch stays half the size of 2^16.
-RATERS_RSD = 0.007
-
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Every line with the fields of its rating, NULL unless the line is valid:
@@ -217,15 +212,15 @@ def rating_duplicates(parsed_ratings: DataFrame) -> DataFrame:
     )
 
 
-def approx_movie_raters(parsed_ratings: DataFrame, rsd: float = RATERS_RSD) -> DataFrame:
-    """Sketched distinct raters per item: ``item_id, n_users_est``.
+def approx_movie_raters(parsed_ratings: DataFrame) -> DataFrame:
+    """Distinct raters per item: ``item_id, n_users_est``.
 
-    A HyperLogLog++ sketch per item is built in every task and merged after
-    the shuffle, so a blockbuster's raters are never gathered in one place.
+    The counts are exact.  A sketch would be off by more than a few percent for
+    movies with few raters, and larger than the raters themselves.  Pairs are
+    made distinct first, so a blockbuster's raters are never gathered in one place.
     """
-    return parsed_ratings.groupBy("item_id").agg(
-        F.approx_count_distinct("user_id", rsd).alias("n_users_est")
-    )
+    pairs = parsed_ratings.select("item_id", "user_id").distinct()
+    return pairs.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_users_est"))
 
 
 # ---------------------------------------------------------------------------

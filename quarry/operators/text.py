@@ -249,7 +249,8 @@ def approx_distinct_terms(lines: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
     One pass with mergeable HyperLogLog++ sketches; the only shuffle carries one
     sketch per task.
     """
-    counted = lines.select("doc_id", F.explode(terms(F.col("text"))).alias("term"))
+    # Documents without a term count as well.
+    counted = lines.select("doc_id", F.explode_outer(terms(F.col("text"))).alias("term"))
     return counted.agg(
         F.approx_count_distinct("term", rsd).alias("n_terms"),
         F.approx_count_distinct("doc_id", rsd).alias("n_docs"),

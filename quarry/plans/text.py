@@ -183,7 +183,7 @@ GROUP BY doc_id HAVING count(DISTINCT term) = 3
 """
 
 DISTINCT_TERMS_SQL = _TERMS + """
-SELECT count(DISTINCT term)::BIGINT AS n_terms, count(DISTINCT doc_id)::BIGINT AS n_docs FROM occ
+SELECT count(DISTINCT term)::BIGINT AS n_terms, (SELECT count(DISTINCT doc_id) FROM lines)::BIGINT AS n_docs FROM occ
 """
 
 DOCUMENT_TF_IDF_SQL = _TERMS + """,

@@ -8,9 +8,13 @@ common table expression per update.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import graph as ops
+from quarry.session import require_checkpoint_dir
+from quarry.sources.snapshots import Snapshots
 from quarry.sources.tables import wiki_lines
 
 
@@ -100,6 +104,24 @@ def pagerank_converged(spark: SparkSession, tables_dir: str, state_dir: str | No
     return ops.pagerank_converged(_pages(spark, tables_dir), state_dir=state_dir)
 
 
+def sort_saved_ranks(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, step: int = ops.ITERATIONS
+) -> DataFrame:
+    """The ordered page listing of the ranks that a PageRank run saved after update ``step``.
+
+    Without ``state_dir`` the ranks are computed and saved first.
+    """
+    if not state_dir:
+        state_dir = f"{require_checkpoint_dir(spark).rstrip('/')}/ranks/{uuid.uuid4().hex}"
+        pagerank(spark, tables_dir, iterations=step, state_dir=state_dir)
+    return ops.ranked_listing(Snapshots(spark, state_dir).read(step))
+
+
+def wiki_resolved_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every link occurrence with the page that its target means."""
+    return ops.resolve_links(_pages(spark, tables_dir))
+
+
 _TITLE = (
     "CASE WHEN starts_with(text, '&lttitle&gt') "
     "AND strpos(substr(text, 12), '&lt/title&gt') > 1 "
@@ -195,3 +217,16 @@ TOP_RANKED_PAGES_SQL = PAGERANK_SQL.replace(
     "SELECT row_number() OVER (ORDER BY rank DESC, id)::BIGINT AS position, id, rank "
     "FROM r5 ORDER BY rank DESC, id LIMIT 100",
 )
+
+WIKI_RESOLVED_LINKS_SQL = _PAGES + """,
+named AS (SELECT *, trim(split_part(split_part(dst, '|', 1), '#', 1), ' ') AS name FROM edges)
+SELECT src, pos, dst, coalesce(a.title, b.title, c.title, CASE WHEN starts_with(dst, '#') THEN src END) AS page
+FROM named
+LEFT JOIN pages a ON a.title = dst
+LEFT JOIN pages b ON b.title = name
+LEFT JOIN pages c ON c.title = upper(name[1]) || name[2:]
+"""
+
+SORT_SAVED_RANKS_SQL = PAGERANK_SQL.replace(
+    "SELECT id, rank FROM r5", "SELECT row_number() OVER (ORDER BY rank DESC, id)::BIGINT AS position, id, rank FROM r5"
+)

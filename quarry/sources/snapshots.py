@@ -10,12 +10,31 @@ partial one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.session import list_children, path_exists
 
 PREFIX = "step="
 
 
+def claim_state(spark: SparkSession, folder: str, input_path: str, job: str) -> None:
+    """Ties the saved state under ``folder`` to a job and its input files.
+
+    The first run notes the names, sizes and times of the files.  A later run
+    with other files, or of another job, would go on from results that are not
+    its own, and raises an error instead.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(input_path)
+    files = files.select(F.xxhash64("path", "length", F.unix_micros("modificationTime")).alias("mark"), "length")
+    found = files.agg(F.count("*"), F.sum("length"), F.bit_xor("mark")).first()
+    claim, path = " ".join([job, *map(str, found)]), f"{folder.rstrip('/')}/claim"
+    if path_exists(spark, f"{path}/_SUCCESS"):
+        if spark.read.text(path).first()[0] != claim:
+            raise ValueError(f"{folder} holds the state of a run over other input; choose another folder")
+    else:
+        spark.createDataFrame([(claim,)], "value string").write.mode("overwrite").text(path)
+
+
 class Snapshots:
     """Numbered snapshots of one table under ``folder``."""
 

@@ -64,6 +64,19 @@ def test_pagerank_resumes_and_sorts(spark, scratch_dir):
     assert [x.split("\t")[0] for x in lines] == ["C", "A", "B", "E"]
     assert float(lines[0].split("\t")[1]) == pytest.approx(0.717341454, abs=1e-8)
     assert spark.read.parquet(f"{temp}/rejected").count() == 1
+    cli.main(["sort_saved_ranks", "--input", f"{temp}/ranks", "--output", f"{scratch_dir}/sorted"], spark)
+    assert read_output(spark, f"{scratch_dir}/sorted") == lines
+
+
+def test_saved_state_is_not_used_for_other_input(spark, scratch_dir):
+    first, second = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "in2")
+    write_files(first, {"wiki_000000.txt": DUMP})
+    write_files(second, {"wiki_000000.txt": DUMP[:2]})
+    temp = ["--temp", f"{scratch_dir}/t"]
+    cli.main(["pagerank", "--input", first, "--output", f"{scratch_dir}/a", *temp], spark)
+    for job in ("pagerank", "cluster_items"):
+        with pytest.raises(ValueError, match="other input"):
+            cli.main([job, "--input", second, "--output", f"{scratch_dir}/b", *temp], spark)
 
 
 def test_cluster_items_from_rating_files(spark, scratch_dir):

@@ -1,5 +1,6 @@
 """Wiki parsing, link graph and PageRank."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -138,3 +139,29 @@ def test_converged_resumes_from_saved_updates(spark, scratch_dir):
     first = {r.id: r.rank for r in wiki.pagerank_converged(spark, tables, state_dir=state).collect()}
     again = {r.id: r.rank for r in wiki.pagerank_converged(spark, tables, state_dir=state).collect()}
     assert again == first
+
+
+def test_saved_ranks_and_resolved_links_match_sql(spark):
+    tables = data_dir("sf0.01")
+    assert_same(wiki.sort_saved_ranks(spark, tables), wiki.SORT_SAVED_RANKS_SQL, tables)
+    assert_same(wiki.wiki_resolved_links(spark, tables), wiki.WIKI_RESOLVED_LINKS_SQL, tables)
+
+
+def test_link_targets_are_resolved_by_the_first_rule_that_fits(spark):
+    rows = [("A", ["B|label", "b#part", " b ", "#top", "a|x#y", "none", "B|label"]), ("B", []), ("B|label", ["é"]), ("É", [])]
+    pages = spark.createDataFrame(rows, "title string, links array<string>")
+    found = {(r.src, r.pos): r.page for r in graph.resolve_links(pages).collect()}
+    assert [found["A", i] for i in range(7)] == ["B|label", "B", "B", "A", "A", None, "B|label"]
+    assert found["B|label", 0] == "É"
+
+
+def test_copies_of_a_graph_converge_to_the_same_ranks(spark):
+    links = {"a": ["b", "c"], "b": ["a"], "c": ["a", "b", "x"], "d": ["a"]}
+    nodes = sorted(links)
+    # Direct solution of r = 0.15 + 0.85 * (shares of all incoming links).
+    matrix = np.eye(4) - 0.85 * np.array([[links[s].count(t) / len(links[s]) for s in nodes] for t in nodes])
+    exact = dict(zip(nodes, np.linalg.solve(matrix, np.full(4, 0.15))))
+    rows = [(f"{t}{i}", [f"{x}{i}" for x in own]) for i in range(300) for t, own in links.items()]
+    ranks = graph.pagerank_converged(spark.createDataFrame(rows, "title string, links array<string>")).collect()
+    assert len(ranks) == 1200
+    assert all(r.rank == pytest.approx(exact[r.id[0]], rel=1e-6) for r in ranks)
