@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import canopy, graph, kmeans, ratings
 from quarry.operators import text as text_ops
+from quarry.plans import clusters
 from quarry.session import list_children, path_exists
 from quarry.sources.files import read_lines, read_named_lines
 from quarry.sources.sinks import load_stop_words, save_parquet, save_stop_words, write_tsv
@@ -156,10 +157,8 @@ def run_canopy_clustering(spark, args) -> None:
     centres = canopy.canopy_centers(clean)
     save_parquet(centres, f"{temp}/centres", mode="overwrite")
     centres = spark.read.parquet(f"{temp}/centres")
-    membership = canopy.canopy_membership(clean, centres)
-    lists = canopy.canopy_clustering(clean, centres, membership)
-    vectors = ratings.item_vectors(clean).join(lists, "item_id")
-    save_parquet(vectors, f"{temp}/vectors", mode="overwrite")
+    model = clusters.CanopyModel(clean, centres, canopy.canopy_membership(clean, centres))
+    save_parquet(clusters.vectors_with_canopies(model), f"{temp}/vectors", mode="overwrite")
     write_tsv(spark.read.parquet(f"{temp}/vectors"), args.output, "item_id", "canopies")
 
 
@@ -179,6 +178,10 @@ def run_cluster_items(spark, args) -> None:
     write_tsv(members, args.output, "cluster_id", "members")
 
 
+def run_cluster_saved_ratings(spark, args) -> None:
+    write_tsv(clusters.cluster_saved(spark.read.parquet(args.input), args.rounds), args.output, "cluster_id", "members")
+
+
 def _stream(job, table: str):
     def run(spark, args) -> None:
         temp = _need(args.temp, "--temp")
@@ -218,6 +221,7 @@ JOBS = {
     "item_vectors": run_item_vectors,
     "canopy_clustering": run_canopy_clustering,
     "cluster_items": run_cluster_items,
+    "cluster_saved_ratings": run_cluster_saved_ratings,
     "stream_word_count": _stream(streaming.word_count_stream, "corpus_lines"),
     "stream_inverted_index": _stream(streaming.inverted_index_stream, "corpus_lines"),
     "stream_wiki_graph": _stream(streaming.wiki_graph_stream, "wiki_lines"),

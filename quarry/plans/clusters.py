@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import canopy, kmeans
+from quarry.operators.ratings import item_vectors
 from quarry.plans.ratings import clean_ratings
 from quarry.session import cut_lineage
 
@@ -38,6 +39,42 @@ def canopy_model(spark: SparkSession, tables_dir: str) -> CanopyModel:
     return CanopyModel(clean, centres, membership)
 
 
+def saved_model(saved: DataFrame) -> CanopyModel:
+    """The model from a table that an earlier run saved, without the raw rating lines.
+
+    ``saved`` holds either clean ratings, one row per item and user, or item
+    vectors with their canopy lists and centre flags, as canopy clustering
+    writes them.  With vectors, canopies are taken as they are.
+    """
+    if "canopies" not in saved.columns:
+        centres = cut_lineage(canopy.canopy_centers(saved))
+        return CanopyModel(saved, centres, cut_lineage(canopy.canopy_membership(saved, centres)))
+    return CanopyModel(
+        saved.select("item_id", F.explode("ratings").alias("user_id", "rating")),
+        saved.where("is_center").select("item_id"),
+        saved.select("item_id", F.explode("canopies").alias("canopy_id")),
+    )
+
+
+def cluster_saved(saved: DataFrame, rounds: int = kmeans.ROUNDS, state_dir: str | None = None) -> DataFrame:
+    """Final clusters with their sorted members, from a table that :func:`saved_model` takes."""
+    model = saved_model(saved)
+    space = _space(model)
+    centroids, _ = kmeans.kmeans(space, kmeans.seed_centroids(space, model.centres), rounds, state_dir=state_dir)
+    return kmeans.cluster_members(kmeans.assign(space, centroids))
+
+
+def vectors_with_canopies(model: CanopyModel) -> DataFrame:
+    """Item vectors with their canopy lists and centre flags, for :func:`saved_model`."""
+    lists = canopy.canopy_clustering(model.clean, model.centres, model.membership)
+    return item_vectors(model.clean).join(lists, "item_id")
+
+
+def cluster_saved_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Final clusters from saved item vectors and canopies, which are written first."""
+    return cluster_saved(cut_lineage(vectors_with_canopies(canopy_model(spark, tables_dir))))
+
+
 def _space(model: CanopyModel) -> kmeans.ItemSpace:
     return kmeans.item_space(model.clean, model.membership)
 

@@ -100,6 +100,13 @@ def test_cluster_items_from_rating_files(spark, scratch_dir):
         "0000005\t0000005, 0000006",
         "0000007\t0000007",
     ]
+    # The same clusters come from the tables that earlier runs saved.
+    cli.main(["ratings_clean", "--input", src, "--output", f"{scratch_dir}/clean"], spark)
+    cli.main(["canopy_clustering", "--input", src, "--output", f"{scratch_dir}/lists", "--temp", f"{scratch_dir}/c"], spark)
+    for saved in ("clean", "c/vectors"):
+        output = f"{scratch_dir}/from-{saved[0]}{len(saved)}"
+        cli.main(["cluster_saved_ratings", "--input", f"{scratch_dir}/{saved}", "--output", output], spark)
+        assert sorted(read_output(spark, output)) == got
 
 
 def test_file_readers_and_strict_mode(spark, scratch_dir):

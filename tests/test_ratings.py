@@ -144,3 +144,9 @@ def test_split_raters_give_the_same_pair_counts(spark):
     a = sorted(map(tuple, ops.co_rating_counts(cells, right).collect()))
     b = sorted(map(tuple, ops.co_rating_counts(cells, right, budget=16).collect()))
     assert a == b
+
+
+def test_rater_counts_of_rarely_rated_movies(spark):
+    rows = [(f"m{n}", f"u{u}") for n in range(1, 31) for u in range(n) for _ in range(2)]
+    counts = ops.approx_movie_raters(spark.createDataFrame(rows, "item_id string, user_id string")).collect()
+    assert {r.item_id: r.n_users_est for r in counts} == {f"m{n}": n for n in range(1, 31)}
