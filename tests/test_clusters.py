@@ -1,5 +1,6 @@
 """Canopy clustering and k-means against a direct Python model of the rules."""
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -239,14 +240,36 @@ def test_compat_feeds_centroids_back(spark):
     assert got == {"1_0_1_2_3_4_5": ["1", "2", "3"], "2_0_1_2_3_4_5": ["4", "5", "6", "7"]}
 
 
-@pytest.mark.parametrize("method", ["candidate", "rater"])
-def test_dot_product_methods_agree(spark, method):
-    rows = _f4_rows()
-    _, _, _, space, seeds = _pipeline(spark, rows)
-    centroids, _ = kmeans.kmeans(space, seeds, rounds=1)
-    auto = sorted(map(tuple, kmeans.candidate_distances(space, centroids).collect()))
-    forced = sorted(map(tuple, kmeans.candidate_distances(space, centroids, method).collect()))
-    assert forced == auto
+@pytest.mark.parametrize("lowest", [0.0, -3.0])
+def test_nearest_cluster_is_the_least_of_all_distances(spark, lowest):
+    rng = random.Random(5)
+    rows = [(str(i), str(u), rng.choice([lowest, 1.0, 2.5, 5.0]))
+            for i in range(10, 60) for u in rng.sample(range(40), rng.randint(1, 18))]
+    m = Model(rows)
+    clean = _cells(spark, rows)
+    centres = canopy.canopy_centers(clean)
+    assert sorted(r.item_id for r in centres.collect()) == m.centres and len(m.centres) >= 20
+    # A small part size spreads most raters over several parts.
+    for rater_items in (4, 1000):
+        space = kmeans.item_space(clean, canopy.canopy_membership(clean, centres), rater_items)
+        assert space.signed == (lowest < 0) and (space.split is None) == (rater_items == 1000)
+        centroids, history = kmeans.kmeans(space, kmeans.seed_centroids(space, centres), 2, keep_assignments=True)
+        for got, want in zip([*history, kmeans.assign(space, centroids)], [*m.run(2)[1], m.run(2)[2]]):
+            assert {r.item_id: (r.cluster_id, r.distance) for r in got.collect()} == want
+
+
+def test_ties_hold_beyond_the_precision_of_doubles(spark):
+    # Made-up totals of large clusters: c and d have the same mean, which is nearer than that of b by 10^-16.
+    n = 100_000_000
+    cells = spark.createDataFrame(
+        [("b", "1", 3.0 * n + 4, n + 1), ("c", "1", 6.0 * n + 2, 2 * n), ("d", "1", 3.0 * n + 1, n)],
+        "cluster_id string, user_id string, s double, w bigint",
+    )
+    open_to = spark.createDataFrame([(c, "k") for c in "bcd"], "cluster_id string, canopy_id string")
+    space = kmeans.item_space(_cells(spark, [("i", "1", 5.0)]), spark.createDataFrame([("i", "k")], "item_id string, canopy_id string"))
+    for kept, nearest in (("bd", "d"), ("cd", "c"), ("bcd", "c")):
+        centroids = kmeans.Centroids(cells.where(F.col("cluster_id").isin(*kept)), open_to.where(F.col("cluster_id").isin(*kept)))
+        assert kmeans.assign(space, centroids).first().cluster_id == nearest
 
 
 def test_predictions_match_brute_force(spark):
