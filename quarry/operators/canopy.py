@@ -6,8 +6,9 @@ greedily in ascending item id order: an item becomes a centre unless it is
 strongly associated with an earlier centre.  Every item then joins the canopy
 of each centre it is weakly associated with, so canopies overlap.
 
-The greedy pass is sequential by definition, but its result is the
-lexicographically first maximal independent set of the "strong" graph, which
+The greedy pass is sequential by definition.  It goes through ranges of item ids,
+so that most items are covered by a centre before they are compared with each
+other.  Within a range its result is the lexicographically first maximal independent set of the "strong" graph, which
 is computed here in parallel rounds:
 
 1. every undecided item with no smaller undecided strong neighbour becomes a
@@ -22,12 +23,17 @@ blocked by a smaller one.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ratings import STRONG, WEAK, co_rating_counts, item_users, strong_pairs
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, with_positions
+
+# Items in the first range of ids among which centres are chosen.
+FIRST_RANGE = 256
 
 # Blocks of the two-level centre choice.
 DEFAULT_BLOCKS = 8
@@ -76,9 +82,33 @@ def greedy_independent_set(
     return result
 
 
-def canopy_centers(clean: DataFrame, strong: int = STRONG) -> DataFrame:
-    """Canopy centres chosen greedily in item id order: ``item_id``."""
-    return greedy_independent_set(rated_items(clean), strong_pairs(clean, strong))
+def canopy_centers(clean: DataFrame, strong: int = STRONG, first_range: int = FIRST_RANGE) -> DataFrame:
+    """Canopy centres chosen greedily in item id order: ``item_id``.
+
+    Items are taken in ranges of ids, each four times as long as the one before.
+    Items strongly associated with a centre of an earlier range are gone by
+    then, so pairs are only counted within what is left of a range and between
+    its centres and later items.  Items with too few raters for a strong
+    association are all centres.
+    """
+    cells = item_users(clean)
+    raters = cells.groupBy("item_id").agg(F.count(F.lit(1)).alias("k"))
+    lone = raters.where(F.col("k") < strong).select("item_id")
+    places = with_positions(raters.where(F.col("k") >= strong).select("item_id"), "item_id")
+    left = cut_lineage(cells.join(places, "item_id"))
+    centres, end = [lone], first_range
+    while (last := left.agg(F.max("position")).first()[0]) is not None:
+        part = left.where(F.col("position") <= end)
+        pairs = strong_pairs(part, strong)
+        chosen = cut_lineage(greedy_independent_set(part.select("item_id"), pairs))
+        centres.append(chosen)
+        if end >= last:
+            break
+        later = left.where(F.col("position") > end)
+        by_centre = co_rating_counts(item_users(later), item_users(part.join(chosen, "item_id", "left_semi")))
+        covered = by_centre.where(F.col("n") >= strong).select(F.col("item_a").alias("item_id")).distinct()
+        left, end = cut_lineage(later.join(covered, "item_id", "left_anti")), end * 4
+    return reduce(DataFrame.unionByName, centres)
 
 
 def canopy_centers_two_level(

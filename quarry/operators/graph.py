@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.wiki import is_empty_line, links, title
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, with_positions
 from quarry.sources.snapshots import Snapshots
 
 DAMPING = 0.85
@@ -355,17 +355,9 @@ def sort_by_rank(ranks: DataFrame) -> DataFrame:
 
 
 def ranked_listing(ranks: DataFrame) -> DataFrame:
-    """All ranks in descending order with their 1-based position: ``position, id, rank``.
-
-    Positions come from the place of a row in its sorted partition and the sizes
-    of the partitions before it, so no task sees more than its own rows.
-    """
-    placed = cut_lineage(sort_by_rank(ranks).select("id", "rank", F.monotonically_increasing_id().alias("at")))
-    part, row = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
-    sizes = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))  # one row per partition
-    before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    numbered = placed.withColumn("part", part).join(before, "part")
-    return numbered.select((F.col("before") + row + 1).cast("bigint").alias("position"), "id", "rank").orderBy("position")
+    """All ranks in descending order with their 1-based position: ``position, id, rank``."""
+    placed = with_positions(ranks.select("id", "rank"), F.desc("rank"), F.asc("id"))
+    return placed.select("position", "id", "rank").orderBy("position")
 
 
 def resolve_links(pages: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -51,6 +52,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(folder)
 
 
+def with_positions(df: DataFrame, *order: str | Column) -> DataFrame:
+    """``df`` with its 1-based ``position`` in the given order.
+
+    Positions come from the place of a row in its sorted partition and the sizes
+    of the partitions before it, so no task sees more than its own rows.
+    """
+    placed = cut_lineage(df.orderBy(*order).withColumn("at", F.monotonically_increasing_id()))
+    part, row = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
+    sizes = placed.groupBy(part.alias("part")).agg(F.count(F.lit(1)).alias("n"))  # one row per partition
+    before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    numbered = placed.withColumn("part", part).join(before, "part")
+    return numbered.select(*df.columns, (F.col("before") + row + 1).cast("bigint").alias("position"))
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop file system of ``path`` and the JVM Path object for it."""
     jvm = spark.sparkContext._jvm

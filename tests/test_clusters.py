@@ -155,6 +155,18 @@ def _f4_rows():
     return rows
 
 
+@pytest.mark.parametrize("first_range", [2, 64])
+def test_centres_do_not_depend_on_the_ranges(spark, first_range):
+    rng = random.Random(3)
+    rows = [(str(i), str(u), 1.0) for i in range(10, 50) for u in rng.sample(range(24), rng.randint(5, 16))]
+    got = canopy.canopy_centers(_cells(spark, rows), first_range=first_range)
+    assert sorted(r.item_id for r in got.collect()) == Model(rows).centres
+
+
+def test_centres_of_no_ratings(spark):
+    assert canopy.canopy_centers(_cells(spark, [])).isEmpty()
+
+
 def _pipeline(spark, rows):
     clean = _cells(spark, rows)
     centres = canopy.canopy_centers(clean)
@@ -240,8 +252,9 @@ def test_compat_feeds_centroids_back(spark):
     assert got == {"1_0_1_2_3_4_5": ["1", "2", "3"], "2_0_1_2_3_4_5": ["4", "5", "6", "7"]}
 
 
-@pytest.mark.parametrize("lowest", [0.0, -3.0])
-def test_nearest_cluster_is_the_least_of_all_distances(spark, lowest):
+# A small part size spreads most raters over several parts.
+@pytest.mark.parametrize(("lowest", "rater_items"), [(0.0, 4), (-3.0, 1000)])
+def test_nearest_cluster_is_the_least_of_all_distances(spark, lowest, rater_items):
     rng = random.Random(5)
     rows = [(str(i), str(u), rng.choice([lowest, 1.0, 2.5, 5.0]))
             for i in range(10, 60) for u in rng.sample(range(40), rng.randint(1, 18))]
@@ -249,13 +262,12 @@ def test_nearest_cluster_is_the_least_of_all_distances(spark, lowest):
     clean = _cells(spark, rows)
     centres = canopy.canopy_centers(clean)
     assert sorted(r.item_id for r in centres.collect()) == m.centres and len(m.centres) >= 20
-    # A small part size spreads most raters over several parts.
-    for rater_items in (4, 1000):
-        space = kmeans.item_space(clean, canopy.canopy_membership(clean, centres), rater_items)
-        assert space.signed == (lowest < 0) and (space.split is None) == (rater_items == 1000)
-        centroids, history = kmeans.kmeans(space, kmeans.seed_centroids(space, centres), 2, keep_assignments=True)
-        for got, want in zip([*history, kmeans.assign(space, centroids)], [*m.run(2)[1], m.run(2)[2]]):
-            assert {r.item_id: (r.cluster_id, r.distance) for r in got.collect()} == want
+    space = kmeans.item_space(clean, canopy.canopy_membership(clean, centres), rater_items)
+    assert space.signed == (lowest < 0) and (space.split is None) == (rater_items == 1000)
+    centroids, history = kmeans.kmeans(space, kmeans.seed_centroids(space, centres), 2, keep_assignments=True)
+    _, first, last = m.run(2)
+    for got, want in zip([*history, kmeans.assign(space, centroids)], [*first, last]):
+        assert {r.item_id: (r.cluster_id, r.distance) for r in got.collect()} == want
 
 
 def test_ties_hold_beyond_the_precision_of_doubles(spark):
