@@ -5,9 +5,10 @@ one host share.  Such lines are found by counting distinct documents per host
 and line, and a document that consists of little else is rejected.
 
 Copies of one document share all their lines as well, but they are a matter for
-de-duplication.  Documents with the same lowest five-word hash, which copies
-nearly always have in common, therefore count as one, and a line must be spread
-over mostly different documents to be removed.
+de-duplication.  Equal texts therefore count as one, and so do texts with the
+same lowest five-word hash, which near copies nearly always have in common.  The
+hash is taken from a document's own lines only: the lines that many documents
+share would make all pages with the same menu look like copies.
 """
 
 from __future__ import annotations
@@ -58,27 +59,18 @@ def judge_documents(
         F.col(id_column).alias("id"),
         F.coalesce(F.col(host_column).cast("string"), F.lit("")).alias("host"),
         F.col(text_column).cast("string").alias("text"),
-    ).withColumn("row", F.xxhash64("id", "text"))
+    ).withColumns({"row": F.xxhash64("id", "text"), "copy": F.xxhash64("text")})
     id_type = rows.schema["id"].dataType.simpleString()
     measured = cut_lineage(
         rows.mapInArrow(
             _measure,
-            f"id {id_type}, host string, row long, {', '.join(f'{c} long' for c in _COUNTS)}, identity long,"
-            " lines array<struct<line: long, words: long>>",
+            f"id {id_type}, host string, row long, copy long, {', '.join(f'{c} long' for c in _COUNTS)},"
+            " lines array<struct<line: long, words: long, lowest: long>>",
         )
     )
-    lines = measured.select("row", "host", "identity", F.inline("lines"))
-    frequent = (
-        lines.groupBy("host", "line", "identity")
-        .agg(F.count("*").alias("copies"))
-        .groupBy("host", "line")
-        .agg(F.count("*").alias("documents"), F.sum("copies").alias("copies"))
-        .where((F.col("documents") > max_documents) & (2 * F.col("documents") > F.col("copies")))
-        .select("host", "line")
-    )
     removed = (
-        lines.select("row", "host", "line", "words")
-        .join(frequent, ["host", "line"])
+        measured.select("row", "host", F.inline("lines"))
+        .join(_boilerplate(measured, max_documents), ["host", "line"])
         .groupBy("row", "line")
         .agg(F.max("words").alias("words"))
         .groupBy("row")
@@ -95,34 +87,61 @@ def judge_documents(
     )
 
 
+def _boilerplate(measured: DataFrame, max_documents: int) -> DataFrame:
+    """``host, line`` of all lines in more than ``max_documents`` distinct documents of their host."""
+    lines = measured.dropDuplicates(["host", "copy"]).select("host", "copy", F.inline("lines"))
+    shared = lines.groupBy("host", "line").count().where(F.col("count") > max_documents)
+    own = F.col("count").isNull()
+    identified = (
+        lines.join(shared, ["host", "line"], "left")
+        .groupBy("host", "copy")
+        .agg(
+            # A text without lines of its own is told by all of them.
+            F.coalesce(F.min(F.when(own, F.col("lowest"))), F.min("lowest")).alias("identity"),
+            F.collect_list(F.when(~own, F.col("line"))).alias("shared"),
+        )
+    )
+    # A few near copies differ in their lowest hash; one for every four that agree is not counted.
+    distinct = F.col("documents") - (F.col("texts") - F.col("documents")) / 4
+    return (
+        identified.select("host", "identity", F.explode("shared").alias("line"))
+        .groupBy("host", "line", "identity")
+        .agg(F.count("*").alias("texts"))
+        .groupBy("host", "line")
+        .agg(F.count("*").alias("documents"), F.sum("texts").alias("texts"))
+        .where(distinct > max_documents)
+        .select("host", "line")
+    )
+
+
 def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "text"):
         raw = texts(batch.column("text"))
         words = [split_words(t) for t in raw]
         lengths = np.array([len(w) for w in words], np.int64)
         ends = np.cumsum(lengths)
-        repeats, identity = _repeats([w for own in words for w in own], lengths)
+        hashes = hash_words([w for own in words for w in own])
+        repeats = _repeats(hashes, lengths)
+        parts = [[(line, line.split()) for line in text.split(b"\n")] for text in raw]
+        parts = [[(line, own) for line, own in lines if own] for lines in parts]
+        lowest = iter(_lowest(hashes, np.array([len(own) for lines in parts for _, own in lines], np.int64)))
         rows = []
-        for text in raw:
-            own: dict[int, int] = {}
-            n_lines = 0
-            seen = set()
-            for line in text.split(b"\n"):
-                if parts := line.split():
-                    n_lines += 1
-                    seen.add(line)
-                    key = xxhash.xxh64_intdigest(b" ".join(parts).lower()) - (1 << 63)
-                    own[key] = own.get(key, 0) + len(parts)
-            rows.append((n_lines - len(seen), own))
+        for lines in parts:
+            found: dict[int, tuple[int, int]] = {}
+            for (_, own), low in zip(lines, lowest):
+                key = _line_key(own)
+                found[key] = found.get(key, (0,))[0] + len(own), low if len(own) >= WINDOW else key
+            rows.append((len(lines) - len({line for line, _ in lines}), found))
         spaces = [len(t) - len(t.translate(None, SPACES)) for t in raw]
         characters = [len(t.decode("utf-8", "replace")) for t in raw]
         sums = np.concatenate([[0], np.cumsum(repeats)])
         line = pa.StructArray.from_arrays(
             [
                 pa.array([k for _, own in rows for k in own], pa.int64()),
-                pa.array([n for _, own in rows for n in own.values()], pa.int64()),
+                pa.array([n for _, own in rows for n, _ in own.values()], pa.int64()),
+                pa.array([low for _, own in rows for _, low in own.values()], pa.int64()),
             ],
-            ["line", "words"],
+            ["line", "words", "lowest"],
         )
         offsets = np.concatenate([[0], np.cumsum([len(own) for _, own in rows])])
         yield pa.record_batch(
@@ -130,20 +149,23 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "id": batch.column("id"),
                 "host": batch.column("host"),
                 "row": batch.column("row"),
+                "copy": batch.column("copy"),
                 "n_words": pa.array(lengths),
                 "word_chars": pa.array([c - s for c, s in zip(characters, spaces)], pa.int64()),
                 "n_symbols": pa.array([len(t) - len(t.translate(None, SYMBOLS)) for t in raw], pa.int64()),
                 "n_dup_lines": pa.array([n for n, _ in rows], pa.int64()),
                 "n_repeat_words": pa.array(sums[ends] - sums[ends - lengths], pa.int64()),
-                "identity": pa.array(identity.view(np.int64)),
                 "lines": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), line),
             }
         )
 
 
-def _repeats(words: list[bytes], lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which words lie in a window that its text repeats, and the lowest window hash of each text."""
-    hashes = hash_words(words)
+def _line_key(words: list[bytes]) -> int:
+    return xxhash.xxh64_intdigest(b" ".join(words).lower()) - (1 << 63)
+
+
+def _repeats(hashes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Which words lie in a window that its text repeats."""
     starts = window_starts(lengths, WINDOW)
     windows = hash_windows(hashes, WINDOW)[starts]
     document = np.repeat(np.arange(len(lengths), dtype=np.uint64), lengths)[starts]
@@ -152,10 +174,15 @@ def _repeats(words: list[bytes], lengths: np.ndarray) -> tuple[np.ndarray, np.nd
     same = keys[order][1:] == keys[order][:-1]
     repeated = np.zeros(len(keys), bool)
     repeated[order[1:][same]] = repeated[order[:-1][same]] = True
+    return covered(starts[repeated], WINDOW, len(hashes))
+
 
-    identity = np.zeros(len(lengths), np.uint64)
+def _lowest(hashes: np.ndarray, lengths: np.ndarray) -> list[int]:
+    """The lowest window hash inside each line, moved to the range of a signed number; 0 for short lines."""
+    lowest = np.zeros(len(lengths), np.int64)
     filled = np.flatnonzero(lengths >= WINDOW)
     if len(filled):
-        first = np.searchsorted(document, filled.astype(np.uint64))
-        identity[filled] = np.minimum.reduceat(windows, first)
-    return covered(starts[repeated], WINDOW, len(words)), identity
+        starts = window_starts(lengths, WINDOW)
+        windows = (hash_windows(hashes, WINDOW)[starts] ^ np.uint64(1 << 63)).view(np.int64)
+        lowest[filled] = np.minimum.reduceat(windows, np.searchsorted(starts, (np.cumsum(lengths) - lengths)[filled]))
+    return lowest.tolist()
