@@ -12,6 +12,9 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 #: Elements whose content is never shown as text of the page.
 HIDDEN = frozenset("button datalist head iframe noscript object script select style svg template textarea title".split())
 
+#: Elements that can stand in a head; any other one, and text, ends a head that is still open.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noscript script style template title".split())
+
 #: Elements that begin and end a block of text.
 BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure"
@@ -68,6 +71,8 @@ class PageTree(HTMLParser):
         self.close()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._counts["head"] and (tag == "body" or tag not in IN_HEAD and self._open[-1][0] == "head"):
+            self._end("head")
         if tag in BLOCKS:
             self._block += 1
             if self._counts["p"]:
@@ -115,5 +120,7 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self._open[-1][0] == "head" and data.strip():
+            self._end("head")
         if not self._hidden:
             self.runs.append((self._open[-1][1], self._block, self._counts["a"] > 0, data))
