@@ -23,11 +23,20 @@ def _key(docs: DataFrame) -> Column:
     return F.struct("doc_id", F.xxhash64(*docs.columns).alias("hash"))
 
 
+def _with_new_text(docs: DataFrame, changed: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from ``changed``, which has a new ``text`` and the other columns in ``doc``."""
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
+    return changed.select(*(new[name] if name in new else F.col("doc")[name] for name in docs.columns)).toDF(*docs.columns)
+
+
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drops documents that are too short, too repetitive or mostly boilerplate of their source."""
-    keyed = docs.select(_key(docs).alias("key"), "text", "source")
-    rejected = judge_documents(keyed, id_column="key").where("not kept").select("key")
-    return docs.join(rejected, _key(docs) == rejected["key"], "left_anti")
+    """Drops documents that are too short, too repetitive or mostly boilerplate of their source.
+
+    The others lose the lines that their source repeats in many documents.
+    """
+    rest = F.struct(*(name for name in docs.columns if name != "text")).alias("doc")
+    kept = judge_documents(docs.select(rest, "text", "source"), id_column="doc").where("kept")
+    return _with_new_text(docs, kept)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -52,8 +61,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     """Replaces credentials in the texts by a mark."""
     found = docs.select(F.struct("*").alias("doc"), "text", secret_spans(F.col("text")).alias("spans"))
     masked = found.select("doc", redact(F.col("text"), F.col("spans")).alias("text"))
-    new = {"text": F.col("text"), "n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)}
-    return masked.select(*(new.get(name, F.col("doc")[name]).alias(name) for name in docs.columns))
+    return _with_new_text(docs, masked)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 Menus, notices and other boilerplate show up as lines that many documents of
 one host share.  Such lines are found by counting distinct documents per host
-and line, and a document that consists of little else is rejected.
+and line, and are removed.  A document that consists of little else is rejected.
 
 Copies of one document share all their lines as well, but they are a matter for
 de-duplication.  Equal texts therefore count as one, and so do texts with the
@@ -18,10 +18,11 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import covered, hash_windows, hash_words, slices, split_words, texts, window_starts
+from quarry.llm.words import CHUNK_BYTES, covered, hash_windows, hash_words, slices, split_words, texts, window_starts
 from quarry.session import cut_lineage
 
 WINDOW = 5
@@ -41,7 +42,10 @@ def judge_documents(
     max_documents: int = 20,
     min_left_percent: int = 20,
 ) -> DataFrame:
-    """``<id_column>``, the counts, ``n_boilerplate_words, base_failed, kept`` for every document.
+    """``<id_column>``, the counts, ``n_boilerplate_words, base_failed, kept, text`` for every document.
+
+    ``text`` is the text without its boilerplate lines; the counts are those of
+    the whole text.
 
     ``base_failed`` holds for texts with fewer than ``min_words`` words or with
     more than ``max_repeat_percent`` of their words in five-word windows that
@@ -74,17 +78,22 @@ def judge_documents(
         .groupBy("row", "line")
         .agg(F.max("words").alias("words"))
         .groupBy("row")
-        .agg(F.sum("words").alias("n_boilerplate_words"))
+        .agg(F.sum("words").alias("n_boilerplate_words"), F.collect_list("line").alias("removed"))
     )
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     left = F.col("n_words") - F.col("n_boilerplate_words")
-    return (
-        measured.join(removed, "row", "left")
+    judged = (
+        measured.dropDuplicates(["row"])
+        .join(removed, "row", "left")
         .fillna(0, ["n_boilerplate_words"])
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & (100 * left >= min_left_percent * F.col("n_words")))
-        .select(F.col("id").alias(id_column), *_COUNTS, "n_boilerplate_words", "base_failed", "kept")
+        .select("row", *_COUNTS, "n_boilerplate_words", "base_failed", "kept", "removed")
     )
+    moved = rows.select("id", "row", "text").mapInArrow(_compress, f"id {id_type}, row long, text binary")
+    joined = moved.join(judged, "row").drop("row")
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in joined.schema if f.name not in ("text", "removed"))
+    return joined.mapInArrow(_remove_lines, f"{kinds}, text string").withColumnRenamed("id", id_column)
 
 
 def _boilerplate(measured: DataFrame, max_documents: int) -> DataFrame:
@@ -160,6 +169,30 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts are the bulk of what moves between tasks."""
+    compress = zstandard.ZstdCompressor().compress
+    for batch in slices(batches, "text"):
+        found = [None if t is None else compress(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+        yield batch.drop_columns(["text"]).append_column("text", pa.array(found, pa.binary()))
+
+
+def _remove_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in batches:
+        rest, start, size, found = batch.drop_columns(["text", "removed"]), 0, 0, []
+        for i, (packed, removed) in enumerate(zip(batch.column("text"), batch.column("removed"))):
+            text = decompress(packed.as_py()) if packed.is_valid else None
+            if gone := set(removed.as_py() or ()):
+                text = b"\n".join(line for line in text.split(b"\n") if _line_key(line.split()) not in gone)
+            found.append(text)
+            size += len(text or b"")
+            if size >= CHUNK_BYTES or i + 1 == batch.num_rows:
+                column = pa.array(found, pa.binary()).cast(pa.string())
+                yield rest.slice(start, len(found)).append_column("text", column)
+                start, size, found = i + 1, 0, []
+
+
 def _line_key(words: list[bytes]) -> int:
     return xxhash.xxh64_intdigest(b" ".join(words).lower()) - (1 << 63)
 

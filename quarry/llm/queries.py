@@ -50,10 +50,10 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quality counts of every document, and whether the rules keep it."""
+    """The quality counts of every document, whether the rules keep it, and its text without repeated lines."""
     judged = judge_documents(read_table(spark, tables_dir, "documents"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return judged.select("doc_id", *counts, "base_failed", "kept", "n_boilerplate_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "n_boilerplate_words", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:

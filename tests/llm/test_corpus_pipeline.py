@@ -39,6 +39,20 @@ def test_stages_drop_mask_and_mix(spark, scratch_dir):
     assert {r.doc_id for r in mixed.collect()} == {r.doc_id for r in kept}
 
 
+def test_kept_documents_lose_the_lines_that_their_source_repeats(spark):
+    rng = random.Random(8)
+    own = [f"{words(rng, 20)}\n\n{words(rng, 20)}" for _ in range(30)]
+    notice = words(rng, 12)
+    texts = [f"{notice}\n{text}\n {notice.upper()}" for text in own]
+    rows = [(i, t, "en", "s", len(t)) for i, t in enumerate(texts)]
+    rows += [rows[0], (99, notice, "en", "s", len(notice))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    kept = corpus_pipeline.drop_low_quality(spark, docs, "")
+    assert kept.schema == docs.schema
+    expected = [(i, t, "en", "s", len(t)) for i, t in enumerate(own)]
+    assert sorted(map(tuple, kept.collect())) == sorted([*expected, expected[0]])
+
+
 def test_empty_tables(spark, scratch_dir):
     spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long").write.parquet(
         f"{scratch_dir}/documents.parquet"
