@@ -6,7 +6,7 @@ so ``version 2.0`` reads ``version 2 0``.
 
 from __future__ import annotations
 
-_V = "(?: version| ver| v)?"
+_V = " (?:(?:version|ver|v) ?)?"
 _LATER = "(?: only| or(?: at your option)? (?:any )?(?:later|newer)(?: version)?)?"
 
 #: Label, a word that every text with the licence contains, and the names of the licence.
@@ -20,53 +20,60 @@ NAMES: tuple[tuple[str, str, str], ...] = (
     ("zlib", "zlib", "zlib(?: libpng)? licen[cs]e"),
     ("libpng", "libpng", "libpng licen[cs]e"),
     ("curl", "curl", "curl licen[cs]e"),
-    ("apache-1", "apache", f"apache(?: software)? licen[cs]e{_V} 1(?: [01])?"),
-    ("apache-2", "apache", f"apache(?: software)?(?: licen[cs]e)?{_V} 2(?: 0)?(?: licen[cs]e)?"),
+    ("apache-1", "apache", f"apache(?: software)? licen[cs]e{_V}1(?: [01])?"),
+    ("apache-2", "apache", f"apache(?: software)?(?: licen[cs]e)?{_V}2(?: 0)?(?: licen[cs]e)?"),
     ("apache", "apache", "apache(?: software)? licen[cs]e"),
-    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd|freebsd)(?: licen[cs]e)?"),
+    ("bsd-2-clause", "bsd", "(?:bsd 2 clause|2 clause bsd|two clause bsd|simplified bsd)(?: licen[cs]e)?"),
+    ("bsd-2-clause", "freebsd", "freebsd(?: licen[cs]e)?"),
     ("bsd-3-clause", "bsd", "(?:bsd 3 clause|3 clause bsd|three clause bsd|new bsd|modified bsd)(?: licen[cs]e)?"),
     ("bsd-4-clause", "bsd", "(?:bsd 4 clause|4 clause bsd|four clause bsd|original bsd)(?: licen[cs]e)?"),
     ("0bsd", "bsd", "(?:zero clause bsd|bsd zero clause|0 clause bsd)(?: licen[cs]e)?"),
-    ("bsd", "bsd", "(?:berkeley software distribution|bsd(?: style)?) licen[cs]e"),
-    ("gpl-1", "gnu", f"gnu general public licen[cs]e{_V} 1(?: 0)?{_LATER}"),
-    ("gpl-2", "gnu", f"gnu general public licen[cs]e{_V} 2(?: 0)?{_LATER}"),
-    ("gpl-3", "gnu", f"gnu general public licen[cs]e{_V} 3(?: 0)?{_LATER}"),
-    ("gpl-2", "gpl", f"(?:gnu )?gpl{_V} 2(?: 0)?{_LATER}"),
+    ("bsd", "bsd", "bsd(?: style)? licen[cs]e"),
+    ("bsd", "berkeley", "berkeley software distribution licen[cs]e"),
+    ("gpl-1", "gnu", f"gnu general public licen[cs]e{_V}1(?: 0)?{_LATER}"),
+    ("gpl-2", "gnu", f"gnu general public licen[cs]e{_V}2(?: 0)?{_LATER}"),
+    ("gpl-3", "gnu", f"gnu general public licen[cs]e{_V}3(?: 0)?{_LATER}"),
+    ("gpl-2", "gpl", f"(?:gnu )?gpl{_V}2(?: 0)?{_LATER}"),
     ("gpl-2", "gplv2", f"(?:gnu )?gplv2{_LATER}"),
-    ("gpl-3", "gpl", f"(?:gnu )?gpl{_V} 3(?: 0)?{_LATER}"),
+    ("gpl-3", "gpl", f"(?:gnu )?gpl{_V}3(?: 0)?{_LATER}"),
     ("gpl-3", "gplv3", f"(?:gnu )?gplv3{_LATER}"),
     ("gpl", "general", "(?:gnu )?general public licen[cs]e"),
     ("gpl", "gpl", "(?:gnu gpl|gpl licen[cs]e)"),
-    ("lgpl-2", "library", f"gnu library general public licen[cs]e(?:{_V} 2(?: 0)?{_LATER})?"),
-    ("lgpl-2.1", "lesser", f"gnu lesser general public licen[cs]e{_V} 2 1{_LATER}"),
-    ("lgpl-3", "lesser", f"gnu lesser general public licen[cs]e{_V} 3(?: 0)?{_LATER}"),
-    ("lgpl-2.1", "lgpl", f"(?:gnu )?lgpl{_V} 2 1{_LATER}"),
-    ("lgpl-3", "lgpl", f"(?:gnu )?lgpl{_V} 3(?: 0)?{_LATER}"),
+    ("lgpl-2", "library", f"gnu library general public licen[cs]e(?:{_V}2(?: 0)?{_LATER})?"),
+    ("lgpl-2.1", "lesser", f"gnu lesser general public licen[cs]e{_V}2 1{_LATER}"),
+    ("lgpl-3", "lesser", f"gnu lesser general public licen[cs]e{_V}3(?: 0)?{_LATER}"),
+    ("lgpl-2.1", "lgpl", f"(?:gnu )?lgpl{_V}2 1{_LATER}"),
+    ("lgpl-3", "lgpl", f"(?:gnu )?lgpl{_V}3(?: 0)?{_LATER}"),
+    ("lgpl-2", "lgpl", f"(?:gnu )?lgpl{_V}2(?: 0)?{_LATER}"),
+    ("lgpl-2", "lgplv2", f"(?:gnu )?lgplv2(?: 0)?{_LATER}"),
+    ("lgpl-2.1", "lgplv2", f"(?:gnu )?lgplv2 1{_LATER}"),
+    ("lgpl-3", "lgplv3", f"(?:gnu )?lgplv3(?: 0)?{_LATER}"),
     ("lgpl", "lesser", "(?:gnu )?lesser general public licen[cs]e"),
     ("lgpl", "lgpl", "(?:gnu lgpl|lgpl licen[cs]e)"),
-    ("agpl-3", "affero", f"(?:gnu )?affero general public licen[cs]e{_V} 3(?: 0)?{_LATER}"),
-    ("agpl-3", "agpl", f"(?:gnu )?agpl{_V} 3(?: 0)?{_LATER}"),
+    ("agpl-3", "affero", f"(?:gnu )?affero general public licen[cs]e{_V}3(?: 0)?{_LATER}"),
+    ("agpl-3", "agpl", f"(?:gnu )?agpl{_V}3(?: 0)?{_LATER}"),
+    ("agpl-3", "agplv3", f"(?:gnu )?agplv3(?: 0)?{_LATER}"),
     ("agpl", "affero", "(?:gnu )?affero general public licen[cs]e"),
-    ("gfdl", "documentation", f"gnu free documentation licen[cs]e(?:{_V} 1 [123]{_LATER})?"),
-    ("mpl-1.1", "mozilla", f"mozilla public licen[cs]e{_V} 1 [01]"),
-    ("mpl-2", "mozilla", f"mozilla public licen[cs]e{_V} 2(?: 0)?"),
+    ("gfdl", "documentation", f"gnu free documentation licen[cs]e(?:{_V}1 [123]{_LATER})?"),
+    ("mpl-1.1", "mozilla", f"mozilla public licen[cs]e{_V}1 [01]"),
+    ("mpl-2", "mozilla", f"mozilla public licen[cs]e{_V}2(?: 0)?"),
     ("mpl", "mozilla", "mozilla public licen[cs]e"),
-    ("epl-1", "eclipse", f"eclipse public licen[cs]e{_V} 1(?: 0)?"),
-    ("epl-2", "eclipse", f"eclipse public licen[cs]e{_V} 2(?: 0)?"),
+    ("epl-1", "eclipse", f"eclipse public licen[cs]e{_V}1(?: 0)?"),
+    ("epl-2", "eclipse", f"eclipse public licen[cs]e{_V}2(?: 0)?"),
     ("epl", "eclipse", "eclipse public licen[cs]e"),
     ("edl", "eclipse", "eclipse distribution licen[cs]e"),
-    ("cddl", "cddl", f"cddl(?:{_V} 1 [01])?(?: licen[cs]e)?"),
+    ("cddl", "cddl", f"cddl(?:{_V}1 [01])?(?: licen[cs]e)?"),
     ("cddl", "common", "common development and distribution licen[cs]e"),
     ("cpl", "common", "common public licen[cs]e"),
     ("cpal", "common", "common public attribution licen[cs]e"),
     ("ipl", "ibm", "ibm public licen[cs]e"),
-    ("eupl", "union", f"european union public licen[cs]e(?:{_V} 1 [012])?"),
-    ("eupl", "eupl", f"eupl(?:{_V} 1 [012])?"),
+    ("eupl", "union", f"european union public licen[cs]e(?:{_V}1 [012])?"),
+    ("eupl", "eupl", f"eupl(?:{_V}1 [012])?"),
     ("cecill", "cecill", "cecill(?: [bc])? licen[cs]e"),
-    ("osl-3", "open", f"open software licen[cs]e(?:{_V} 3(?: 0)?)?"),
-    ("afl-3", "academic", f"academic free licen[cs]e(?:{_V} 3(?: 0)?)?"),
-    ("artistic-1", "artistic", f"artistic licen[cs]e{_V} 1(?: 0)?"),
-    ("artistic-2", "artistic", f"artistic licen[cs]e{_V} 2(?: 0)?"),
+    ("osl-3", "open", f"open software licen[cs]e(?:{_V}3(?: 0)?)?"),
+    ("afl-3", "academic", f"academic free licen[cs]e(?:{_V}3(?: 0)?)?"),
+    ("artistic-1", "artistic", f"artistic licen[cs]e{_V}1(?: 0)?"),
+    ("artistic-2", "artistic", f"artistic licen[cs]e{_V}2(?: 0)?"),
     ("artistic", "artistic", "artistic licen[cs]e"),
     ("perl", "perl", "same terms as perl itself"),
     ("psf", "python", "python software foundation licen[cs]e"),
@@ -74,7 +81,7 @@ NAMES: tuple[tuple[str, str, str], ...] = (
     ("ruby", "ruby", "ruby licen[cs]e"),
     ("vim", "vim", "vim licen[cs]e"),
     ("openssl", "openssl", "openssl licen[cs]e"),
-    ("boost", "boost", f"boost software licen[cs]e(?:{_V} 1(?: 0)?)?"),
+    ("boost", "boost", f"boost software licen[cs]e(?:{_V}1(?: 0)?)?"),
     ("unlicense", "unlicense", "unlicense"),
     ("wtfpl", "wtfpl", "wtfpl"),
     ("beerware", "beerware", "beerware licen[cs]e"),
@@ -82,7 +89,7 @@ NAMES: tuple[tuple[str, str, str], ...] = (
     ("ms-rl", "microsoft", "microsoft reciprocal licen[cs]e"),
     ("ncsa", "ncsa", "(?:university of illinois )?ncsa(?: open source)? licen[cs]e"),
     ("w3c", "w3c", "w3c(?: software)?(?: notice and)? licen[cs]e"),
-    ("ofl", "font", f"(?:sil )?open font licen[cs]e(?:{_V} 1 [01])?"),
+    ("ofl", "font", f"(?:sil )?open font licen[cs]e(?:{_V}1 [01])?"),
     ("odbl", "database", "(?:open database licen[cs]e|open data commons open database licen[cs]e)"),
     ("odc-by", "commons", "open data commons attribution licen[cs]e"),
     ("pddl", "dedication", "public domain dedication and licen[cs]e"),
@@ -138,7 +145,7 @@ BASE_RULES: tuple[tuple[str, str, str], ...] = (
 
 #: Every text that any rule matches contains one of these.
 GATE = ("licens", "licenc", " cc by ", " cc0 ", "gpl", " apache ", " bsd ", " freebsd ", " wtfpl ", " cddl ", " eupl ")
-GATE += ("openrail ", "creative commons", "public domain", "rights reserved", "unauthorized", "as perl itself")
+GATE += ("openrail ", "creative commons", "public domain", "rights reserved", "unauthorized", "as perl itself", "mit no attribution")
 
 
 def rules() -> list[dict]:
