@@ -26,6 +26,17 @@ _SPACES = re.compile("[\x09-\x0d\x20]+")
 _MARKS = re.compile("[.,;!?]")
 _KINDS = {**dict.fromkeys(("h1", "h2", "h3", "h4", "h5", "h6"), 1), "p": 2, "li": 3, "td": 4}
 
+#: Characters that one page adds to the texts in the training layouts.
+FILLING_CHARS = 100_000
+
+#: Fills the layouts if no page that was drawn holds text.
+PLAIN_FILLING = (
+    "The river rises in the hills, and it runs through three towns on its way to the sea.",
+    "Most of the houses were built in the last century; a few of them are much older.",
+    "Nobody knew how long the work would take, so they began early and stayed until dark.",
+    "In spring the market opens again, with bread, flowers and tools from the villages around.",
+)
+
 OUTSIDE, MAIN, LEFT_OUT = range(3)
 
 
@@ -46,22 +57,36 @@ def extract_main_text(
     Repeated rows each get a row.  Other columns are ignored.
     """
     rows = pages.select(F.col(id_column).alias("id"), F.col(html_column).cast("string").alias("html"))
-    draw = F.xxhash64("id", "html")
+    filled = rows.where("length(html) > 0").select(F.xxhash64("id", "html").alias("draw"), "html")
     # About twice as many pages as needed are drawn, so that no task sends the driver more than a few.
-    share = 2 * sample_pages / max(rows.count(), 1)
-    drawn = rows.where("length(html) between 1 and 100000").where(draw / F.lit(2.0**64) + 0.5 <= share)
-    sample = drawn.orderBy(draw, "html").limit(sample_pages)
-    model = learn_layouts([r.html for r in sample.select("html").collect()], layouts)
+    share = 2 * sample_pages / max(filled.count(), 1)
+    drawn = filled.where(F.col("draw") / F.lit(2.0**64) + 0.5 <= share)
+    sample = drawn.mapInArrow(_fillings, "draw long, filling array<string>").orderBy("draw", "filling").limit(sample_pages)
+    model = learn_layouts([text for r in sample.collect() for text in r.filling], layouts)
     id_type = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(_extract(model), f"id {id_type}, text string").withColumnRenamed("id", id_column)
 
 
-def learn_layouts(pages: list[str], layouts: int, seed: int = 0) -> BoostedTrees | None:
-    """Trees that tell main texts from other parts, or None if the pages hold no text."""
-    found = {_SPACES.sub(" ", run[3]).strip() for page in pages for run in PageTree(page).runs}
-    filling = sorted(t for t in found if len(t) > 20) or sorted(found - {""})
-    if not filling:
-        return None
+def page_filling(page: str) -> list[str]:
+    """The different texts of a page, up to :data:`FILLING_CHARS` characters of them."""
+    found, left = {}, FILLING_CHARS
+    for *_, text in PageTree(page).runs:
+        text = _SPACES.sub(" ", text).strip()[:left]
+        if text and text not in found:
+            found[text] = None
+            left -= len(text)
+    return list(found)
+
+
+def _fillings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in slices(batches, "html"):
+        found = [page_filling(t.decode("utf-8", "replace")) for t in texts(batch.column("html"))]
+        yield pa.record_batch({"draw": batch.column("draw"), "filling": pa.array(found, pa.list_(pa.string()))})
+
+
+def learn_layouts(found: list[str], layouts: int, seed: int = 0) -> BoostedTrees:
+    """Trees that tell main texts from other parts, learnt from layouts that are filled with the texts ``found``."""
+    filling = sorted({t for t in found if len(t) > 20}) or sorted(set(found)) or list(PLAIN_FILLING)
     rng = random.Random(seed)
     trees = [PageTree(layout(rng, filling), mark="keep") for _ in range(layouts)]
     labels = np.concatenate([np.isin(np.arange(len(t.tags)), list(t.marked)) for t in trees])
@@ -160,15 +185,12 @@ def _main_text(tree: PageTree, state: np.ndarray) -> str:
     return "\n".join(text for text in joined if text)
 
 
-def _extract(model: BoostedTrees | None) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _extract(model: BoostedTrees) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
             trees = [PageTree(t.decode("utf-8", "replace")) for t in texts(batch.column("html"))]
-            if model and trees:
-                states = decide(trees, model.predict(describe(trees)))
-                found = [_main_text(tree, state) for tree, state in zip(trees, states)]
-            else:
-                found = [""] * len(trees)
+            states = decide(trees, model.predict(describe(trees)))
+            found = [_main_text(tree, state) for tree, state in zip(trees, states)]
             yield pa.record_batch({"id": batch.column("id"), "text": pa.array(found, pa.string())})
 
     return run
