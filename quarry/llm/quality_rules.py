@@ -18,11 +18,10 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import CHUNK_BYTES, covered, hash_windows, hash_words, slices, split_words, texts, window_starts
+from quarry.llm.words import covered, hash_windows, hash_words, slices, split_words, texts, window_starts
 from quarry.session import cut_lineage
 
 WINDOW = 5
@@ -90,8 +89,7 @@ def judge_documents(
         .withColumn("kept", ~F.col("base_failed") & (100 * left >= min_left_percent * F.col("n_words")))
         .select("row", *_COUNTS, "n_boilerplate_words", "base_failed", "kept", "removed")
     )
-    moved = rows.select("id", "row", "text").mapInArrow(_compress, f"id {id_type}, row long, text binary")
-    joined = moved.join(judged, "row").drop("row")
+    joined = rows.select("id", "text", "row").join(judged, "row").drop("row")
     kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in joined.schema if f.name not in ("text", "removed"))
     return joined.mapInArrow(_remove_lines, f"{kinds}, text string").withColumnRenamed("id", id_column)
 
@@ -169,28 +167,15 @@ def _measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts are the bulk of what moves between tasks."""
-    compress = zstandard.ZstdCompressor().compress
-    for batch in slices(batches, "text"):
-        found = [None if t is None else compress(t) for t in batch.column("text").cast(pa.binary()).to_pylist()]
-        yield batch.drop_columns(["text"]).append_column("text", pa.array(found, pa.binary()))
-
-
 def _remove_lines(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    decompress = zstandard.ZstdDecompressor().decompress
-    for batch in batches:
-        rest, start, size, found = batch.drop_columns(["text", "removed"]), 0, 0, []
-        for i, (packed, removed) in enumerate(zip(batch.column("text"), batch.column("removed"))):
-            text = decompress(packed.as_py()) if packed.is_valid else None
-            if gone := set(removed.as_py() or ()):
-                text = b"\n".join(line for line in text.split(b"\n") if _line_key(line.split()) not in gone)
-            found.append(text)
-            size += len(text or b"")
-            if size >= CHUNK_BYTES or i + 1 == batch.num_rows:
-                column = pa.array(found, pa.binary()).cast(pa.string())
-                yield rest.slice(start, len(found)).append_column("text", column)
-                start, size, found = i + 1, 0, []
+    for batch in slices(batches, "text"):
+        found = batch.column("text").to_pylist()
+        for i, removed in enumerate(batch.column("removed").to_pylist()):
+            if removed:
+                gone = set(removed)
+                lines = found[i].encode().split(b"\n")
+                found[i] = b"\n".join(line for line in lines if _line_key(line.split()) not in gone).decode()
+        yield batch.drop_columns(["text", "removed"]).append_column("text", pa.array(found, pa.string()))
 
 
 def _line_key(words: list[bytes]) -> int:
