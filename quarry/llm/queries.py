@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +13,16 @@ from quarry.llm.decontamination import benchmark_passages
 from quarry.llm.html_extraction import extract_main_text
 from quarry.llm.license_scan import find_licenses
 from quarry.llm.masked_scoring import score_documents
+from quarry.llm.middle_filling import digest_pieces, fill_in_middle
 from quarry.llm.quality_rules import judge_documents
 from quarry.llm.secret_scan import ACCESS, ASSIGN, ENTROPY, HEX, find_secrets
+from quarry.llm.sequence_packing import pack_documents
 from quarry.llm.simhash_dedup import near_duplicate_groups
 from quarry.llm.source_mixing import mix_sources
 from quarry.llm.substring_dedup import remove_repeated_passages
+from quarry.llm.vector_codes import encode_vectors, train_codebooks
 from quarry.llm.warc_bundles import read_bundles, write_bundles
-from quarry.session import require_checkpoint_dir
+from quarry.session import cut_lineage, require_checkpoint_dir
 from quarry.sources.tables import read_table
 
 
@@ -117,3 +122,53 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
     """In which passes and blocks of an even training mixture every document stands."""
     mixed = mix_sources(read_table(spark, tables_dir, "documents"))
     return mixed.select("doc_id", "source", "mix_weight", "mix_words", "mix_pass", "mix_block", "mix_order")
+
+
+def training_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every part of every document stands in training sequences of 1,024 tokens.
+
+    ``tokenizer_dir`` holds the public tokenizer ``byte_bpe_50k.json``; by default
+    the environment variable ``TOKENIZER_DIR`` names it.
+    """
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    packed = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer, window=1024)
+    return packed.select(
+        "doc_id",
+        "start",
+        (F.octet_length("ids") / 4).cast("long").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        F.col("document_ids").alias("doc_tokens"),
+        "sequence_id",
+        "offset",
+    )
+
+
+def middle_filling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The form of every document as a text for filling in the middle, and digests of it and of the restored original."""
+    found = digest_pieces(fill_in_middle(read_table(spark, tables_dir, "documents")))
+    return found.select(
+        "doc_id",
+        F.col("document.n_lines").alias("n"),
+        "document.form",
+        "document.prefix_chars",
+        "document.middle_chars",
+        "output_sha256",
+        "restored_sha256",
+    )
+
+
+def vector_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 16-byte code of every embedding, its error, and that of all embeddings with its label."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    codebooks = train_codebooks(vectors)
+    listed = ",".join(str(x) for entries in codebooks for x in entries.ravel().tolist())
+    rows = vectors.select(F.struct("vec_id", "label").alias("row"), "embedding")
+    coded = cut_lineage(encode_vectors(rows, codebooks, id_column="row").select("row.*", "code", "error"))
+    by_label = coded.groupBy(F.col("label").alias("same")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(hashlib.sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
