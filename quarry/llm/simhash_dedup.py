@@ -33,6 +33,9 @@ BITS = 64
 FINGERPRINTS_AT_ONCE = 4096
 VARIANTS_PER_RANGE = 1_500_000
 
+#: Ranges for whose variants there is one task that makes them.
+RANGES_PER_TASK = 4
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -99,7 +102,9 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     even, odd = flip_masks(max_distance)
     variants = fingerprints.count() * (len(even) + len(odd)) // 2
     n_ranges = variants // VARIANTS_PER_RANGE + 1
-    sent = fingerprints.mapInArrow(_send_variants(even, odd, n_ranges), "range long, variants binary, flips binary")
+    # Fingerprints are small and their variants are not, so they are spread by the size of these.
+    spread = fingerprints.repartition(n_ranges // RANGES_PER_TASK + 1, "fingerprint")
+    sent = spread.mapInArrow(_send_variants(even, odd, n_ranges), "range long, variants binary, flips binary")
     return sent.groupBy("range").applyInArrow(_meet(even, max_distance), "a long, b long").distinct()
 
 
