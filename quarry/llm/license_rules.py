@@ -118,7 +118,7 @@ NAMES: tuple[tuple[str, str, str], ...] = (
     ("creative-commons", "creative", "creative commons licen[cs]e"),
     ("public-domain", "domain", "(?:dedicated to|released into|placed in|in) the public domain"),
     ("proprietary", "proprietary", "proprietary licen[cs]e"),
-    ("proprietary", "unauthorized", "unauthorized (?:copying|use|distribution)(?: or \\w+)* (?:is )?(?:strictly )?prohibited"),
+    ("proprietary", "unauthorized", "unauthorized (?:copying|use|distribution)(?: or \\w+)*+ (?:is )?(?:strictly )?prohibited"),
     ("all-rights-reserved", "reserved", "all rights reserved"),
 )
 
