@@ -15,6 +15,8 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.arrays import bind, block_size, running
+
 #: Kinds in the order in which spans with the same start are listed.
 ASSIGN, ACCESS, HEX, ENTROPY = "assign", "access", "hex", "entropy"
 KINDS = (ASSIGN, ACCESS, HEX, ENTROPY)
@@ -24,7 +26,11 @@ ASSIGN_PATTERN = (
 )
 ACCESS_PATTERN = r"(AKIA[A-Z0-9]+)"
 HEX_PATTERN = r"([0-9a-f]+)"
-TOKEN_PATTERN = r"([A-Za-z0-9+/_=-]+)"
+# Tokens outside of assignments.
+TOKEN_PATTERN = (
+    r"""[A-Za-z0-9+/_=-]*?(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?[A-Za-z0-9+/_.=-]{6,}"""
+    r"|([A-Za-z0-9+/_=-]+)"
+)
 
 ALPHABET = string.ascii_letters + string.digits + "+/_=-"
 WINDOW = 20
@@ -37,16 +43,21 @@ CLASSES = (
     (r"", 3.7),
 )
 
-#: Tokens that are no secrets: without digits or letters, words and numbers joined by
-#: separators, identifiers in the UUID form, and placeholders.
+#: Tokens that are no secrets or have another kind: access keys, long hexadecimal numbers,
+#: identifiers in the UUID form, and placeholders.
 ALLOWED = (
-    r"^[^0-9]+$",
-    r"^[^A-Za-z]+$",
-    r"^(?:[A-Za-z]+|[0-9]+|[+/_=-]+)(?:[+/_=-]+(?:[A-Za-z]+|[0-9]+))*[+/_=-]*$",
+    r"^AKIA[A-Z0-9]{16,}$",
+    r"^[0-9a-f]{24,}$",
     r"^[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$",
     r"(?i)example|placeholder|changeme|dummy|sample|xxxx|0123456789|abcdefgh",
 )
 
+#: Tokens without this are words and numbers, alone or joined by separators.
+MIXED = r"[A-Za-z][0-9]|[0-9][A-Za-z]"
+
+
+_SPAN = "struct<start: int, rank: int, end: int, kind: string, value: string>"
+
 
 def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``<id_column>, spans`` for every document; see :func:`secret_spans`.
@@ -69,31 +80,41 @@ def secret_spans(text: Column) -> Column:
         _matches(text, HEX, HEX_PATTERN, 24, "[0-9a-f]{24}"),
     )
     tokens = _matches(text, ENTROPY, TOKEN_PATTERN, WINDOW, f"[A-Za-z0-9+/_=-]{{{WINDOW}}}")
-    unknown = F.filter(tokens, lambda t: ~F.exists(known, lambda k: _inside(t, k)) & _is_random(t["value"]))
+    unknown = F.filter(tokens, lambda t: _is_random(t["value"]))
     plain = lambda s: F.struct(s["start"], s["rank"], s["end"], s["kind"])
     return F.array_sort(F.transform(F.concat(known, unknown), plain))
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """The text with every span, or run of overlapping spans, replaced by a mark."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    """The text with every span, or run of overlapping spans, replaced by a mark.
 
-    def step(state: Column, span: Column) -> Column:
-        between = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        new = F.concat(state["out"], between, F.lit(mark))
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(span["start"] >= state["at"], new).otherwise(state["out"]).alias("out"),
-        )
+    The text is cut into a segment for each block of spans first, as finding a
+    place in a text takes the longer the farther it is from its beginning.
+    """
+
+    def replaced(spans: Column, ends: Column) -> Column:
+        size, n = block_size(F.size(spans)), F.size(spans)
+
+        def block(first: Column) -> Column:
+            offset = F.get(ends, first)
+            segment = F.substring(text, offset + 1, F.get(ends, F.least(first + size, n)) - offset)
+
+            def piece(segment: Column, span: Column, i: Column) -> Column:
+                before = F.get(ends, first + i)
+                between = F.substring(segment, before - offset + 1, span["start"] - before)
+                return F.when(span["start"] >= before, F.concat(between, F.lit(mark))).otherwise(F.lit(""))
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
+            own = F.slice(spans, first + 1, size)
+            return bind(segment, lambda seg: F.array_join(F.transform(own, lambda s, i: piece(seg, s, i)), ""))
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+        blocks = F.transform(F.sequence(F.lit(0), n - 1, size), block)
+        return F.concat(F.array_join(blocks, ""), F.substring(text, F.element_at(ends, -1) + 1, F.length(text)))
 
+    def merged(spans: Column) -> Column:
+        ends = running(F.transform(spans, lambda s: s["end"]), F.greatest, F.lit(0))
+        return bind(ends, lambda ends: replaced(spans, ends))
 
-def _inside(inner: Column, outer: Column) -> Column:
-    return (inner["start"] >= outer["start"]) & (inner["end"] <= outer["end"])
+    return F.when(F.size(spans) > 0, bind(spans, merged)).otherwise(text)
 
 
 def _matches(text: Column, kind: str, pattern: str, least: int, gate: str) -> Column:
@@ -103,33 +124,27 @@ def _matches(text: Column, kind: str, pattern: str, least: int, gate: str) -> Co
     """
     whole = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+    # The last gap has no match behind it.
     pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), whole.alias("whole"), value.alias("value"))
-    span = "struct<start: int, rank: int, end: int, kind: string, value: string>"
-    none = F.array().cast(f"array<{span}>")
-
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.length(piece["whole"])
-        found = F.struct(
-            start.alias("start"),
+    length = lambda piece: F.length(piece["gap"]) + F.coalesce(F.length(piece["whole"]), F.lit(0))
+
+    def spans(pieces: Column, ends: Column) -> Column:
+        span = lambda piece, i: F.struct(
+            (F.get(ends, i) + F.length(piece["gap"])).alias("start"),
             F.lit(KINDS.index(kind)).alias("rank"),
-            end.alias("end"),
+            F.get(ends, i + 1).alias("end"),
             F.lit(kind).alias("kind"),
             piece["value"].alias("value"),
-        ).cast(span)
-        return F.struct(
-            F.coalesce(end, start).alias("at"),
-            F.when(F.length(piece["value"]) >= least, F.concat(state["spans"], F.array(found)))
-            .otherwise(state["spans"])
-            .alias("spans"),
-        )
+        ).cast(_SPAN)
+        return F.filter(F.transform(pieces, span), lambda s: F.length(s["value"]) >= least)
 
-    state = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(gate), F.aggregate(pieces, state, step, lambda s: s["spans"])).otherwise(none)
+    add = lambda a, b: a + b
+    found = bind(pieces, lambda own: bind(running(F.transform(own, length), add, F.lit(0)), lambda ends: spans(own, ends)))
+    return F.when(text.rlike(gate), found).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _is_random(token: Column) -> Column:
-    allowed = F.lit(False)
+    allowed = ~token.rlike(MIXED)
     for pattern in ALLOWED:
         allowed = allowed | token.rlike(pattern)
     least = F.lit(CLASSES[-1][1])
@@ -140,15 +155,13 @@ def _is_random(token: Column) -> Column:
 
 def window_entropy(token: Column, window: int = WINDOW) -> Column:
     """The highest entropy in bits among all windows of a token; null if it is shorter than one."""
-    codes = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(ALPHABET), c))
-    moves = F.transform(
-        F.sequence(F.lit(0), F.length(token) - 1),
-        lambda i: F.struct(
-            i.alias("at"),
-            F.get(codes, i).alias("enters"),
-            F.coalesce(F.get(codes, i - window), F.lit(-1)).alias("leaves"),
-        ),
+    characters = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(ALPHABET), c))
+    move = lambda codes, code, i: F.struct(
+        i.alias("at"),
+        code.alias("enters"),
+        F.when(i >= window, F.get(codes, i - window)).otherwise(F.lit(-1)).alias("leaves"),
     )
+    moves = bind(characters, lambda codes: F.transform(codes, lambda code, i: move(codes, code, i)))
     term = lambda n: F.when(n > 1, n * F.log2(n)).otherwise(F.lit(0.0))
 
     def step(state: Column, move: Column) -> Column:

@@ -73,5 +73,21 @@ def test_redaction_replaces_overlapping_spans_once(spark):
     assert got == ["é [SECRET]! end", "[SECRET] x [SECRET]", "clean", None]
 
 
+def test_long_lists_and_tokens(spark):
+    sums = [f"{i:040x}" for i in range(1, 20_001)]
+    listed, joined, random_token = spans_of(spark, ["\n".join(sums), "a-1-" * 250_000, "kT9vQ2xL" * 5_000])
+    assert listed == [(41 * i, 2, 41 * i + 40, "hex") for i in range(20_000)]
+    assert joined == [] and random_token == []
+    df = spark.createDataFrame([("é ".join(sums),)], "t string")
+    masked = df.select(redact(F.col("t"), secret_spans(F.col("t")))).first()[0]
+    assert masked == "é ".join(["[SECRET]"] * 20_000)
+
+
+def test_tokens_inside_an_assignment_are_part_of_it(spark):
+    secret = "kT9vQ2xLr8ZpW4mYb7Hc3NdS"
+    texts = [f"my_token: '{secret}'", f"token={secret}.{secret}", f"token: x {secret}"]
+    assert [[s[3] for s in found] for found in spans_of(spark, texts)] == [["assign"], ["assign"], ["entropy"]]
+
+
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
