@@ -34,6 +34,12 @@ def title(text: Column) -> Column:
     )
 
 
+def body(text: Column) -> Column:
+    """What follows the title of a page line, or NULL when the line is none."""
+    start = len(TITLE_OPEN) + F.length(title(text)) + len(TITLE_CLOSE) + 1
+    return F.substring(text, start, F.length(text))
+
+
 def links(text: Column) -> Column:
     """Array of the link targets of a dump line, verbatim and in order."""
     return F.regexp_extract_all(text, F.lit(LINK_PATTERN), 1)

@@ -150,7 +150,11 @@ def canopy_membership(clean: DataFrame, centres: DataFrame, weak: int = WEAK) ->
     centres are joined against all items, never all item pairs.
     """
     cells = item_users(clean)
-    centre_cells = cells.join(centres.select("item_id"), "item_id", "left_semi")
+    return membership_of(cells, cells.join(centres.select("item_id"), "item_id", "left_semi"), weak)
+
+
+def membership_of(cells: DataFrame, centre_cells: DataFrame, weak: int = WEAK) -> DataFrame:
+    """``canopy_membership`` from the ``item_id, user_id`` of the items and those of the centres."""
     return (
         co_rating_counts(cells, centre_cells)
         .where(F.col("n") >= weak)

@@ -10,16 +10,21 @@ after every round so a stopped run resumes.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import canopy, kmeans
+from quarry.functions.ratings import item_id
+from quarry.operators import canopy, kmeans, placement, ratings
 from quarry.operators.ratings import item_vectors
+from quarry.operators.recommendations import recommend_items
 from quarry.plans.ratings import clean_ratings
-from quarry.session import cut_lineage
+from quarry.session import cut_lineage, require_checkpoint_dir
+from quarry.sources.tables import rating_lines
 
 
 @dataclass
@@ -199,3 +204,50 @@ def cluster_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFram
     """Known ratings next to their prediction from the other members of the item's cluster."""
     space, _, _, final = _final(spark, tables_dir)
     return kmeans.rating_predictions(space, final)
+
+
+def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Up to ``k`` unrated movies for every rater, from the final clusters of the movies they rated well."""
+    m = canopy_model(spark, tables_dir)
+    space = _space(m)
+    centroids, _ = kmeans.kmeans(space, kmeans.seed_centroids(space, m.centres))
+    return recommend_items(m.clean, cut_lineage(kmeans.assign(space, centroids)), k)
+
+
+# Movies whose files are all this young or younger are new.
+NEW_SINCE = datetime(2008, 1, 25, tzinfo=timezone.utc)
+
+
+def split_by_age(lines: DataFrame, since: datetime = NEW_SINCE) -> tuple[DataFrame, DataFrame]:
+    """Clean ratings of the old movies and of the new ones, which have no file from before ``since``."""
+    if dict(lines.dtypes)["file_modified"] == "timestamp_ntz":
+        start = F.lit(since.astimezone(timezone.utc).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
+    else:
+        start = F.timestamp_micros(F.lit(int(since.timestamp() * 1_000_000)))
+    movie = item_id(F.col("file_name"))
+    old = cut_lineage(lines.where(F.col("file_modified") < start).select(movie.alias("item_id")).distinct())
+    clean = cut_lineage(ratings.clean_ratings(ratings.parse_ratings(lines)))
+    return clean.join(old, "item_id", "left_semi"), clean.join(old, "item_id", "left_anti")
+
+
+def save_cluster_model(clean: DataFrame, folder: str, rounds: int = kmeans.ROUNDS) -> None:
+    """Clusters the items of ``clean`` and saves what is needed to place others in ``folder``."""
+    m = saved_model(clean)
+    space = _space(m)
+    centroids, _ = kmeans.kmeans(space, kmeans.seed_centroids(space, m.centres), rounds)
+    placement.save_model(m.clean, m.centres, centroids, folder)
+
+
+def new_movie_clusters(
+    spark: SparkSession, tables_dir: str, since: datetime = NEW_SINCE, model_dir: str | None = None
+) -> DataFrame:
+    """The cluster of every movie that is new since then, among the clusters of the older ones.
+
+    With ``model_dir`` the movies are placed in the model saved there.  Without it,
+    the older movies are clustered and their model is saved first.
+    """
+    old, new = split_by_age(rating_lines(spark, tables_dir), since)
+    if not model_dir:
+        model_dir = f"{require_checkpoint_dir(spark).rstrip('/')}/models/{uuid.uuid4().hex}"
+        save_cluster_model(old, model_dir)
+    return placement.place_items(spark, model_dir, new)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators import search
 from quarry.operators import text as ops
 from quarry.sources.tables import corpus_lines, stop_lines
 
@@ -44,6 +45,13 @@ def inverted_index_given_stop_list(spark: SparkSession, tables_dir: str) -> Data
     return ops.inverted_index_given_stop_list(corpus_lines(spark, tables_dir), stop)
 
 
+def related_documents(
+    spark: SparkSession, tables_dir: str, k: int = 10, min_count: int = ops.STOP_MIN_COUNT
+) -> DataFrame:
+    """The ``k`` documents that share most indexed terms with each one."""
+    return search.related_documents(inverted_index(spark, tables_dir, min_count), k)
+
+
 def stop_list_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct words of the hand-kept stop file with their listing counts."""
     return ops.stop_list_terms(stop_lines(spark, tables_dir))
@@ -132,6 +140,18 @@ SELECT term, list_sort(list(DISTINCT doc_id)) AS doc_ids
 FROM occ WHERE term NOT IN (SELECT term FROM stop) GROUP BY term
 """
 
+RELATED_DOCUMENTS_SQL = _TERMS + """,
+pairs AS (SELECT DISTINCT term, doc_id FROM occ WHERE term IN (SELECT term FROM occ GROUP BY term HAVING count(*) < 20)),
+shared AS (
+  SELECT a.doc_id, b.doc_id AS related_id, count(*)::BIGINT AS n_shared
+  FROM pairs a JOIN pairs b ON a.term = b.term AND a.doc_id <> b.doc_id GROUP BY a.doc_id, b.doc_id
+),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY n_shared DESC, related_id)::BIGINT AS position FROM shared
+)
+SELECT doc_id, position, related_id, n_shared FROM placed WHERE position <= 10
+"""
+
 STOP_LIST_TERMS_SQL = """
 SELECT term, count(*)::BIGINT AS n
 FROM (SELECT unnest(regexp_extract_all(text, '[^ \\t\\n\\r\\f\\x0B]+')) AS term FROM stop_lines)

@@ -13,9 +13,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import graph as ops
+from quarry.operators import search
+from quarry.operators.text import stop_list_terms
 from quarry.session import require_checkpoint_dir
 from quarry.sources.snapshots import Snapshots
-from quarry.sources.tables import wiki_lines
+from quarry.sources.tables import stop_lines, wiki_lines
 
 
 def _pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,6 +124,16 @@ def wiki_resolved_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.resolve_links(_pages(spark, tables_dir))
 
 
+def wiki_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every term with the pages that hold it and their ranks, from the highest rank on.
+
+    The words of the hand-kept stop file are left out.
+    """
+    ranks = ops.pagerank(_pages(spark, tables_dir))
+    stop = stop_list_terms(stop_lines(spark, tables_dir))
+    return search.ranked_index(search.page_terms(wiki_lines(spark, tables_dir)), ranks, stop)
+
+
 _TITLE = (
     "CASE WHEN starts_with(text, '&lttitle&gt') "
     "AND strpos(substr(text, 12), '&lt/title&gt') > 1 "
@@ -230,3 +242,17 @@ LEFT JOIN pages c ON c.title = upper(name[1]) || name[2:]
 SORT_SAVED_RANKS_SQL = PAGERANK_SQL.replace(
     "SELECT id, rank FROM r5", "SELECT row_number() OVER (ORDER BY rank DESC, id)::BIGINT AS position, id, rank FROM r5"
 )
+
+WIKI_SEARCH_INDEX_SQL = PAGERANK_SQL.replace(
+    "SELECT id, rank FROM r5",
+    """,
+stop AS (SELECT DISTINCT unnest(regexp_extract_all(text, '[^ \\t\\n\\r\\f\\x0B]+')) AS term FROM stop_lines),
+pieces AS (
+  SELECT title AS id, substr(text, len(title) + 24) AS piece FROM page_lines
+  UNION ALL SELECT title, title FROM pages
+),
+found AS (SELECT id, unnest(regexp_extract_all(piece, '[^ \\t\\n\\r\\f[:punct:]]+')) AS term FROM pieces)
+SELECT f.term, f.id, count(*)::BIGINT AS n, any_value(r.rank) AS rank
+FROM found f LEFT JOIN r5 r ON r.id = f.id WHERE f.term NOT IN (SELECT term FROM stop) GROUP BY f.term, f.id
+""",
+)
