@@ -208,10 +208,14 @@ def cluster_rating_predictions(spark: SparkSession, tables_dir: str) -> DataFram
 
 def movie_recommendations(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Up to ``k`` unrated movies for every rater, from the final clusters of the movies they rated well."""
-    m = canopy_model(spark, tables_dir)
-    space = _space(m)
-    centroids, _ = kmeans.kmeans(space, kmeans.seed_centroids(space, m.centres))
-    return recommend_items(m.clean, cut_lineage(kmeans.assign(space, centroids)), k)
+    return recommend_from(canopy_model(spark, tables_dir), k)
+
+
+def recommend_from(model: CanopyModel, k: int = 10, rounds: int = kmeans.ROUNDS) -> DataFrame:
+    """The recommendations of :func:`movie_recommendations` for the ratings of a model."""
+    space = _space(model)
+    centroids, _ = kmeans.kmeans(space, kmeans.seed_centroids(space, model.centres), rounds)
+    return recommend_items(model.clean, cut_lineage(kmeans.assign(space, centroids)), k)
 
 
 # Movies whose files are all this young or younger are new.

@@ -337,3 +337,25 @@ def test_small_catalogue_legacy_mode(spark):
     got = {r.cluster_id: r.members for r in kmeans.cluster_members(final).collect()}
     s = "_0_1_2_3_4_5"
     assert got == {"1" + s: ["1", "8", "9"], "3" + s: ["2", "3", "4"], "5" + s: ["5", "6"], "7" + s: ["7"]}
+
+
+def test_later_rounds_multiply_only_what_moved(spark):
+    space, _, history, _ = clusters._final(spark, data_dir("sf0.01"), keep=True)
+    totals = [kmeans._whole_totals(kmeans.update(space, a)) for a in history]
+    products = lambda cells: space.cells.join(cells, "user_id").count()
+    whole = [products(t) for t in totals[1:]]
+    changed = [products(kmeans.changed_totals(new, old)) for new, old in zip(totals[1:], totals)]
+    assert sum(changed) < sum(whole) / 2, (changed, whole)
+
+
+def test_carried_products_equal_fresh_ones(spark):
+    rng = random.Random(11)
+    rows = [(str(i), str(u), rng.choice([0.0, 1.0, 2.5])) for i in range(10, 50) for u in rng.sample(range(30), 9)]
+    _, _, _, space, seeds = _pipeline(spark, rows)
+    products, centroids = kmeans.DotProducts(space), kmeans._save(seeds, None, 0)
+    for _ in range(3):
+        carried = {tuple(r) for r in products.of(centroids).where("dot <> 0").collect()}
+        fresh = kmeans._dot_products(space, kmeans._whole_totals(centroids)).where("dot <> 0")
+        left = {r.cluster_id for r in centroids.cells.select("cluster_id").distinct().collect()}
+        assert {r for r in carried if r[1] in left} == {tuple(r) for r in fresh.collect()}
+        centroids = kmeans._save(kmeans.update(space, kmeans.assign(space, centroids)), None, 0)
