@@ -25,7 +25,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import canopy, graph, kmeans, ratings
+from quarry.operators import canopy, graph, kmeans, placement, ratings, search
 from quarry.operators import text as text_ops
 from quarry.plans import clusters
 from quarry.session import list_children, path_exists
@@ -116,6 +116,20 @@ def run_wiki_resolved_links(spark, args) -> None:
     save_parquet(graph.resolve_links(_pages(spark, args)), args.output)
 
 
+def run_wiki_search_index(spark, args) -> None:
+    temp = _need(args.temp, "--temp")
+    stop = load_stop_words(spark, _need(args.stop, "--stop"))
+    claim_state(spark, temp, args.input, "wiki_search_index")
+    ranks = graph.pagerank(_pages(spark, args), iterations=args.iterations, state_dir=f"{temp}/ranks")
+    lines = named_input(spark, args.input).select("file_name", "line_no", "text").distinct()
+    save_parquet(search.ranked_index(search.page_terms(lines), ranks, stop), args.output)
+
+
+def run_related_documents(spark, args) -> None:
+    index = text_ops.inverted_index(corpus_input(spark, args.input), args.min_count)
+    save_parquet(search.related_documents(index, args.k), args.output)
+
+
 def _clean(spark, args) -> DataFrame:
     lines = named_input(spark, args.input).select("file_name", "line_no", "text", "file_modified").distinct()
     if args.temp:
@@ -182,6 +196,19 @@ def run_cluster_saved_ratings(spark, args) -> None:
     write_tsv(clusters.cluster_saved(spark.read.parquet(args.input), args.rounds), args.output, "cluster_id", "members")
 
 
+def run_movie_recommendations(spark, args) -> None:
+    model = clusters.saved_model(_clean(spark, args))
+    save_parquet(clusters.recommend_from(model, args.k, args.rounds), args.output)
+
+
+def run_save_cluster_model(spark, args) -> None:
+    clusters.save_cluster_model(_clean(spark, args), args.output, args.rounds)
+
+
+def run_place_new_movies(spark, args) -> None:
+    save_parquet(placement.place_items(spark, _need(args.model, "--model"), _clean(spark, args)), args.output)
+
+
 def _stream(job, table: str):
     def run(spark, args) -> None:
         temp = _need(args.temp, "--temp")
@@ -215,6 +242,8 @@ JOBS = {
     "sort_saved_ranks": run_sort_saved_ranks,
     "wiki_pages": run_wiki_pages,
     "wiki_resolved_links": run_wiki_resolved_links,
+    "wiki_search_index": run_wiki_search_index,
+    "related_documents": run_related_documents,
     "rating_parse": run_rating_parse,
     "ratings_clean": run_ratings_clean,
     "current_ratings_upsert": run_current_ratings_upsert,
@@ -222,6 +251,9 @@ JOBS = {
     "canopy_clustering": run_canopy_clustering,
     "cluster_items": run_cluster_items,
     "cluster_saved_ratings": run_cluster_saved_ratings,
+    "movie_recommendations": run_movie_recommendations,
+    "save_cluster_model": run_save_cluster_model,
+    "place_new_movies": run_place_new_movies,
     "stream_word_count": _stream(streaming.word_count_stream, "corpus_lines"),
     "stream_inverted_index": _stream(streaming.inverted_index_stream, "corpus_lines"),
     "stream_wiki_graph": _stream(streaming.wiki_graph_stream, "wiki_lines"),
@@ -236,7 +268,9 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--input", required=True)
     p.add_argument("--output", required=True)
     p.add_argument("--temp")
-    p.add_argument("--stop", help="stop-word file or folder (inverted_index_given_stop_list)")
+    p.add_argument("--stop", help="stop-word file or folder (inverted_index_given_stop_list, wiki_search_index)")
+    p.add_argument("--model", help="folder written by save_cluster_model (place_new_movies)")
+    p.add_argument("--k", type=int, default=10, help="rows for each user or document")
     p.add_argument("--min-count", type=int, default=text_ops.STOP_MIN_COUNT)
     p.add_argument("--iterations", type=int, default=graph.ITERATIONS)
     p.add_argument("--rounds", type=int, default=kmeans.ROUNDS)

@@ -201,3 +201,32 @@ def test_rating_stream_command(spark, scratch_dir):
     spark.read.parquet(os.path.join(data_dir("odd"), "rating_lines.parquet")).write.parquet(f"{src}/part=1")
     cli.main(["stream_rating_upsert", "--input", src, "--output", f"{scratch_dir}/out", "--temp", f"{scratch_dir}/ck", "--once"], spark)
     assert_same(jobs.stream_current_ratings(spark, f"{scratch_dir}/out"), ratings.CURRENT_RATINGS_UPSERT_SQL, data_dir("odd"))
+
+
+def test_search_index_and_related_documents(spark, scratch_dir):
+    src, corpus, stop = (os.path.join(scratch_dir, name) for name in ("dump", "corpus", "stop"))
+    write_files(src, {"wiki_000000.txt": DUMP})
+    write_files(corpus, CORPUS)
+    write_files(stop, {"stop.txt": ["no A"]})
+    args = ["--input", src, "--output", f"{scratch_dir}/index", "--temp", f"{scratch_dir}/t", "--stop", stop]
+    cli.main(["wiki_search_index", *args], spark)
+    rows = spark.read.parquet(f"{scratch_dir}/index").where("term in ('C', 'A', 'links')").collect()
+    assert {(r.term, r.id, r.n) for r in rows} == {("C", "A", 1), ("C", "B", 1), ("C", "C", 2), ("links", "D", 1)}
+    assert {r.id for r in rows if r["rank"] is None} == {"D"}
+    cli.main(["related_documents", "--input", corpus, "--output", f"{scratch_dir}/related", "--k", "1"], spark)
+    related = sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/related").collect()))
+    assert related == [("a.txt", 1, "b.txt", 1), ("b.txt", 1, "a.txt", 1), ("c d.txt", 1, "a.txt", 1)]
+
+
+def test_recommendations_and_new_movies(spark, scratch_dir):
+    old, new = f"{scratch_dir}/old", f"{scratch_dir}/new"
+    rate = lambda users, stars: [f"{u},{stars},2005-01-01" for u in users]
+    write_files(old, {"mv_0000001.txt": rate(range(9), 4), "mv_0000002.txt": rate(range(1, 10), 5)})
+    write_files(new, {"mv_0000003.txt": rate(range(3), 4), "mv_0000004.txt": rate([77], 1)})
+    cli.main(["movie_recommendations", "--input", old, "--output", f"{scratch_dir}/best"], spark)
+    best = sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/best").collect()))
+    assert best == [("0", 1, "0000002", 4.0), ("9", 1, "0000001", 5.0)]
+    cli.main(["save_cluster_model", "--input", old, "--output", f"{scratch_dir}/model"], spark)
+    cli.main(["place_new_movies", "--input", new, "--output", f"{scratch_dir}/placed", "--model", f"{scratch_dir}/model"], spark)
+    placed = {r.item_id: (r.cluster_id, r.distance) for r in spark.read.parquet(f"{scratch_dir}/placed").collect()}
+    assert placed["0000004"] == ("0000001", None) and placed["0000003"][1] is not None
