@@ -1,11 +1,10 @@
-"""Removal of passages that occur more than once in a corpus, by relative Lempel-Ziv parsing.
+"""Removal of passages that occur more than once in a corpus.
 
 The corpus is cut into reference blocks, and every word window of every block is
-indexed.  Each document is then parsed greedily into factors: a factor is the
-longest stretch of words whose windows are all found in one reference block at
-another place than its own.  Where one factor ends, the windows that straddle
-its end are looked up too, so a passage that is pieced together from several
-blocks is still found whole.  A factor is never shorter than a window.
+indexed by its hash.  A word is removed if a window that covers it is found at
+another place, in its own block or in any other.  What is removed is reported as
+factors: stretches of words whose windows were found in the same block.  They
+need not be one passage there, nor the longest possible match.
 
 The index is itself distributed by fingerprint range.  A block sends each range
 one packed, sorted array of distinct fingerprints, so a passage that occurs a
