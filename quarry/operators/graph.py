@@ -25,6 +25,8 @@ from quarry.sources.snapshots import Snapshots
 
 DAMPING = 0.85
 ITERATIONS = 5
+# A few steps between neighbouring doubles, relative to their size.
+ROUNDING = 2.0**-50
 # Legacy damping: the float literal 0.85f widened to double, with
 # 1 - 0.85f in float before widening it.
 COMPAT_DAMPING = float(np.float32(0.85))
@@ -422,9 +424,11 @@ def pagerank_converged(
         return store.write(df, step) if store else cut_lineage(df)
 
     def moved(new: DataFrame, old: DataFrame) -> float | None:
+        # A very large rank changes by more than the limit from rounding alone.
+        change = F.abs(F.col("rank") - F.col("old")) - F.col("rank") * ROUNDING
         return (
             new.join(old.withColumnRenamed("rank", "old"), "id")
-            .agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("delta"))
+            .agg(F.max(F.greatest(change, F.lit(0.0))).alias("delta"))
             .first()
             .delta
         )

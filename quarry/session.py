@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -25,12 +26,14 @@ def require_checkpoint_dir(spark: SparkSession) -> str:
 
     Iterative jobs cut their lineage with reliable checkpoints, which must live
     in a folder every executor can reach.  The folder named by
-    ``spark.checkpoint.dir`` is used; when the session names none, a folder
-    under the session's warehouse directory (shared storage on a cluster) is
-    taken instead.
+    ``spark.checkpoint.dir`` is used.  When the session names none, a local
+    session takes a folder under its warehouse directory, and one on a cluster
+    raises an error.
     """
     path = checkpoint_dir(spark)
     if not path:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder that all executors can reach")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         path = f"{warehouse}/_checkpoints/{spark.sparkContext.applicationId}"
     if not spark.sparkContext._jsc.getCheckpointDir().isPresent():
