@@ -359,3 +359,11 @@ def test_carried_products_equal_fresh_ones(spark):
         left = {r.cluster_id for r in centroids.cells.select("cluster_id").distinct().collect()}
         assert {r for r in carried if r[1] in left} == {tuple(r) for r in fresh.collect()}
         centroids = kmeans._save(kmeans.update(space, kmeans.assign(space, centroids)), None, 0)
+
+
+def test_clusters_do_not_depend_on_carrying_products(spark):
+    rng = random.Random(12)
+    rows = [(str(i), str(u), rng.choice([1.0, 2.5, 5.0])) for i in range(10, 40) for u in rng.sample(range(25), 9)]
+    _, _, _, space, seeds = _pipeline(spark, rows)
+    means = [sorted(map(tuple, kmeans.kmeans(space, seeds, 3, carried_ratings=n)[0].means().collect())) for n in (0, 10**9)]
+    assert means[0] == means[1]
