@@ -3,12 +3,15 @@
 A fingerprint is the smallest hash among the k-grams of a sliding window.  Two
 texts that share a whole window share its fingerprint, so a join of document
 and benchmark fingerprints misses no shared passage of that length.  Every hit
-is then extended to the full passage by comparing the words themselves.
+is then extended to the whole window, and windows are compared word by word.
+
+Many items may share a common phrase that is too short for a passage.  Documents
+therefore meet the distinct fingerprints and windows of the benchmark, and the
+items only once a window has been found.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -19,6 +22,9 @@ from pyspark.sql import functions as F
 from quarry.llm.words import covered, hash_windows, hash_words, slices, split_alphanumeric, texts
 from quarry.session import cut_lineage
 
+#: Text bytes that a task turns into windows at a time; each word begins a window of several words.
+ITEM_BYTES = 1 << 19
+
 
 def benchmark_passages(
     docs: DataFrame,
@@ -49,22 +55,35 @@ def benchmark_passages(
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     rows = rows.withColumn("row", F.xxhash64("id", "text"))
 
-    count = items.mapInArrow(_count_words(window_words), "length long")
-    lengths = sorted(r.length for r in count.distinct().collect())  # window_words values at most
-    item_marks = items.mapInArrow(_mark(lengths, ["item", "text"]), "item string, text string, marks array<long>")
-    doc_marks = rows.mapInArrow(_mark(lengths, ["row"]), "row long, marks array<long>")
-    candidates = (
-        doc_marks.select("row", F.explode("marks").alias("mark"))
-        .join(item_marks.select(F.struct("item", "text").alias("item"), F.explode("marks").alias("mark")), "mark")
-        .groupBy("row")
+    windows = cut_lineage(
+        items.mapInArrow(_item_windows(window_words), "item string, window string, size long, mark long")
+        .groupBy("window", "size", "mark")
         .agg(F.collect_set("item").alias("items"))
     )
+    lengths = sorted(r.size for r in windows.select("size").distinct().collect())  # window_words values at most
+    marked = rows.mapInArrow(_mark(lengths), "row long, marks array<long>")
+    marks = (
+        marked.select("row", F.explode("marks").alias("mark"))
+        .join(windows.select("mark").distinct(), "mark")
+        .groupBy("row")
+        .agg(F.collect_set("mark").alias("marks"))
+    )
+    places = rows.join(cut_lineage(marks), "row").select("row", "text", "marks")
+    found = (
+        places.mapInArrow(_places(lengths), "row long, start long, size long, window string")
+        .join(windows.select("window", "items"), "window")
+        .groupBy("row")
+        .agg(
+            F.collect_set(F.struct("start", "size")).alias("places"),
+            F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("item_ids"),
+        )
+    )
     id_type = rows.schema["id"].dataType.simpleString()
     return (
-        rows.join(cut_lineage(candidates), "row", "left")
-        .select("id", "text", "items")
+        rows.join(cut_lineage(found), "row", "left")
+        .select("id", "text", "places", F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
         .mapInArrow(
-            _extend(window_words),
+            _spans,
             f"id {id_type}, n_words long, n_hit long, item_ids array<string>,"
             " spans array<struct<start: long, length: long>>",
         )
@@ -72,17 +91,8 @@ def benchmark_passages(
     )
 
 
-def _count_words(most: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            lengths = {min(most, len(split_alphanumeric(t))) for t in texts(batch.column("text"))} - {0}
-            yield pa.record_batch({"length": pa.array(sorted(lengths), pa.int64())})
-
-    return run
-
-
-def winnow(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Start positions and fingerprints chosen so that every window of ``length`` words contains one."""
+def lowest_grams(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the hash of the smallest k-gram in every window of ``length`` words."""
     size = (length + 1) // 2
     grams = hash_windows(hashes, size) + np.uint64(length)
     span = length - size + 1
@@ -95,70 +105,96 @@ def winnow(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
         lower = later <= lowest
         lowest[lower] = later[lower]
         chosen[lower] = np.flatnonzero(lower) + shift
-    keep = np.concatenate([[True], np.diff(chosen) != 0])
+    return chosen, lowest
+
+
+def winnow(hashes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start positions and fingerprints chosen so that every window of ``length`` words contains one."""
+    chosen, lowest = lowest_grams(hashes, length)
+    keep = np.diff(chosen, prepend=-1) != 0
     return chosen[keep], lowest[keep]
 
 
-def _mark(lengths: list[int], columns: list[str]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Adds the fingerprints of each text for every window length in use."""
+def _words(batch: pa.RecordBatch) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """The words of each text and their hashes."""
+    words = [split_alphanumeric(t) for t in texts(batch.column("text"))]
+    hashes = hash_words([w for own in words for w in own])
+    yield from zip(words, np.split(hashes, np.cumsum([len(w) for w in words])[:-1]))
+
+
+def _item_windows(most: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Every window of each item with its fingerprint; a short item is one window."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", ITEM_BYTES):
+            found = []
+            for item, (words, hashes) in zip(batch.column("item").to_pylist(), _words(batch)):
+                size = min(most, len(words))
+                marks = lowest_grams(hashes, size)[1].view(np.int64).tolist() if words else []
+                found += [(item, b" ".join(words[i : i + size]).decode(), size, m) for i, m in enumerate(marks)]
+            yield _batch(found, {"item": pa.string(), "window": pa.string(), "size": pa.int64(), "mark": pa.int64()})
+
+    return run
+
+
+def _mark(lengths: list[int]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The fingerprints of each text for every window length in use."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            words = [split_alphanumeric(t) for t in texts(batch.column("text"))]
-            hashes = hash_words([w for own in words for w in own])
-            ends = np.cumsum([len(w) for w in words])
             marks = []
-            for own, end in zip(words, ends):
-                found = [winnow(hashes[end - len(own) : end], n)[1] for n in lengths if n <= len(own)]
+            for words, hashes in _words(batch):
+                found = [winnow(hashes, n)[1] for n in lengths if n <= len(words)]
                 marks.append(np.unique(np.concatenate(found)).view(np.int64) if found else np.zeros(0, np.int64))
             offsets = np.concatenate([[0], np.cumsum([len(m) for m in marks])]).astype(np.int32)
-            values = np.concatenate(marks) if marks else np.zeros(0, np.int64)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
-            yield pa.record_batch([*(batch.column(c) for c in columns), lists], [*columns, "marks"])
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(marks)))
+            yield pa.record_batch({"row": batch.column("row"), "marks": lists})
 
     return run
 
 
-def _passages(words: list[bytes], items: list[dict], most: int) -> tuple[np.ndarray, list[str]]:
-    """Which words lie in a passage of the items, and the ids of the items found."""
-    owners: dict[int, dict[tuple, set]] = defaultdict(lambda: defaultdict(set))
-    for item in items:
-        own = split_alphanumeric((item["text"] or "").encode())
-        size = min(most, len(own))
-        for i in range(len(own) - size + 1):
-            owners[size][tuple(own[i : i + size])].add(item["item"])
-    hit, found = np.zeros(len(words), bool), set()
-    for size, passages in owners.items():
-        starts = []
-        for i, passage in enumerate(zip(*(words[j:] for j in range(size)))):
-            if passage in passages:
-                starts.append(i)
-                found |= passages[passage]
-        hit |= covered(np.array(starts, np.int64), size, len(words))
-    return hit, sorted(found)
-
-
-def _extend(most: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _places(lengths: list[int]) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The windows of each text whose fingerprint is among its ``marks``."""
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            counts, hits, found, spans = [], [], [], []
-            for text, items in zip(texts(batch.column("text")), batch.column("items").to_pylist()):
-                words = split_alphanumeric(text)
-                hit, names = _passages(words, items, most) if items else (np.zeros(0, bool), [])
-                edges = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]]))).reshape(-1, 2).tolist()
-                counts.append(len(words))
-                hits.append(int(hit.sum()))
-                found.append(names)
-                spans.append([{"start": a, "length": b - a} for a, b in edges])
-            span = pa.struct([("start", pa.int64()), ("length", pa.int64())])
-            yield pa.record_batch(
-                {
-                    "id": batch.column("id"),
-                    "n_words": pa.array(counts, pa.int64()),
-                    "n_hit": pa.array(hits, pa.int64()),
-                    "item_ids": pa.array(found, pa.list_(pa.string())),
-                    "spans": pa.array(spans, pa.list_(span)),
-                }
-            )
+        kinds = {"row": pa.int64(), "start": pa.int64(), "size": pa.int64(), "window": pa.string()}
+        for batch in slices(batches, "text", ITEM_BYTES):
+            found = []
+            for row, marks, (words, hashes) in zip(batch.column("row").to_pylist(), batch.column("marks"), _words(batch)):
+                wanted = marks.values.to_numpy().view(np.uint64)
+                for size in lengths:
+                    for i in np.flatnonzero(np.isin(lowest_grams(hashes, size)[1], wanted)).tolist():
+                        found.append((row, i, size, b" ".join(words[i : i + size]).decode()))
+            yield _batch(found, kinds)
 
     return run
+
+
+def _batch(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[] for _ in kinds]
+    return pa.record_batch({name: pa.array(own, kind) for own, (name, kind) in zip(columns, kinds.items())})
+
+
+def _spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of words in each text, and the stretches that the windows at its ``places`` cover."""
+    span = pa.struct([("start", pa.int64()), ("length", pa.int64())])
+    for batch in slices(batches, "text"):
+        counts, hits, spans = [], [], []
+        for text, places in zip(texts(batch.column("text")), batch.column("places").to_pylist()):
+            total = len(split_alphanumeric(text))
+            hit = np.zeros(total, bool)
+            for size in {p["size"] for p in places or []}:
+                hit |= covered(np.array([p["start"] for p in places if p["size"] == size]), size, total)
+            edges = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]]))).reshape(-1, 2).tolist()
+            counts.append(total)
+            hits.append(int(hit.sum()))
+            spans.append([{"start": a, "length": b - a} for a, b in edges])
+        yield pa.record_batch(
+            {
+                "id": batch.column("id"),
+                "n_words": pa.array(counts, pa.int64()),
+                "n_hit": pa.array(hits, pa.int64()),
+                "item_ids": batch.column("item_ids"),
+                "spans": pa.array(spans, pa.list_(span)),
+            }
+        )

@@ -4,6 +4,7 @@ import re
 import numpy as np
 import pytest
 
+from quarry.llm import decontamination
 from quarry.llm.decontamination import benchmark_passages, winnow
 
 
@@ -49,6 +50,22 @@ def test_every_window_contains_a_chosen_gram():
         assert all(((starts >= i) & (starts + size <= i + length)).any() for i in range(200 - length + 1))
 
 
+def test_a_phrase_that_all_items_share_adds_no_rows_per_item(spark, monkeypatch):
+    phrase = "which of these answers is the only right one"
+    items = [(i, f"{phrase} {i} a{i}") for i in range(3000)]
+    docs = [(i, f"x{i} {phrase} y{i} z{i}") for i in range(200)] + [(200, f"so {phrase} 7 a7")]
+    written = []
+    monkeypatch.setattr(decontamination, "cut_lineage", lambda df: written.append(df.cache()) or written[-1])
+    found = benchmark_passages(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    )
+    assert [(r.doc_id, r.n_hit, r.item_ids) for r in found.where("n_hit > 0").collect()] == [(200, 11, ["7"])]
+    windows, marks, hits = written
+    assert windows.count() == 2 * len(items) and marks.count() <= len(docs) and hits.count() == 1
+    for df in written:
+        df.unpersist()
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c")], "doc_id long, text string")
     bench = spark.createDataFrame([], "item_id long, text string")
