@@ -113,9 +113,14 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How likely every document is under a masked language model of the whole corpus."""
-    return score_documents(read_table(spark, tables_dir, "documents"))
+def _tokenizer(folder: str | None) -> str:
+    """The public tokenizer in ``folder``, by default the one that the environment variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How likely every document is under a masked language model of the whole corpus, token by token."""
+    return score_documents(read_table(spark, tables_dir, "documents"), _tokenizer(tokenizer_dir))
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,13 +130,8 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where every part of every document stands in training sequences of 1,024 tokens.
-
-    ``tokenizer_dir`` holds the public tokenizer ``byte_bpe_50k.json``; by default
-    the environment variable ``TOKENIZER_DIR`` names it.
-    """
-    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    packed = pack_documents(read_table(spark, tables_dir, "documents"), tokenizer, window=1024)
+    """Where every part of every document stands in training sequences of 1,024 tokens."""
+    packed = pack_documents(read_table(spark, tables_dir, "documents"), _tokenizer(tokenizer_dir), window=1024)
     return packed.select(
         "doc_id",
         "start",
