@@ -8,8 +8,11 @@ tests run them on DuckDB and compare.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.operators import forecast
 from quarry.operators import ratings as ops
 from quarry.sources.tables import rating_lines
 
@@ -69,6 +72,12 @@ def current_ratings_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.current_ratings(valid).drop("last")
 
 
+def rating_forecast(spark: SparkSession, tables_dir: str, cutoff: date = forecast.CUTOFF) -> DataFrame:
+    """Ratings from ``cutoff`` on, next to what the earlier ones let expect."""
+    known, later = forecast.split_by_date(current_ratings_upsert(spark, tables_dir), cutoff)
+    return forecast.RatingModel(known).predict(later.select("item_id", "user_id", "rating"))
+
+
 def rating_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per rating file: id, line counts, raters and date range."""
     return ops.rating_file_report(_lines(spark, tables_dir))

@@ -1,7 +1,8 @@
 """Text jobs over a folder of line tables.
 
 Each function takes a session and the folder holding ``corpus_lines.parquet``
-(and ``stop_lines.parquet`` where a stop file is read) and returns the job's
+(and ``stop_lines.parquet`` or ``wiki_lines.parquet`` where a stop file or
+titles are read) and returns the job's
 result as a lazy DataFrame.  The ``*_SQL`` constants state the same results
 in plain SQL over views named after the tables; the tests run them on DuckDB
 and compare.
@@ -13,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import search
 from quarry.operators import text as ops
-from quarry.sources.tables import corpus_lines, stop_lines
+from quarry.operators.graph import wiki_pages
+from quarry.sources.tables import corpus_lines, stop_lines, wiki_lines
 
 # Query terms of the registered boolean search: three frequent corpus words.
 SEARCH_TERMS = ("jon", "pis", "toul")
@@ -87,6 +89,12 @@ def boolean_and_search(spark: SparkSession, tables_dir: str, query_terms=SEARCH_
     return ops.boolean_and_search(corpus_lines(spark, tables_dir), query_terms)
 
 
+def page_document_search(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` corpus documents that match each wiki title best."""
+    titles = wiki_pages(wiki_lines(spark, tables_dir, distinct=False)).select("title")
+    return search.search_documents(corpus_lines(spark, tables_dir), titles, k)
+
+
 def document_tf_idf(spark: SparkSession, tables_dir: str) -> DataFrame:
     """TF-IDF weight of every term in every document, for ranking search hits."""
     return ops.tf_idf(corpus_lines(spark, tables_dir))
@@ -212,3 +220,24 @@ df AS (SELECT term, count(*) AS df FROM per_doc GROUP BY term)
 SELECT doc_id, term, n, n * ln((SELECT count(DISTINCT doc_id) FROM lines)::DOUBLE / df) AS tf_idf
 FROM per_doc JOIN df USING (term)
 """
+
+PAGE_DOCUMENT_SEARCH_SQL = _TERMS + """,
+per_doc AS (SELECT doc_id, lower(term) AS term, count(*) AS n FROM occ GROUP BY doc_id, lower(term)),
+lengths AS (SELECT doc_id, sum(n) AS len FROM per_doc GROUP BY doc_id),
+holders AS (SELECT term, count(*) AS df FROM per_doc GROUP BY term),
+size AS (SELECT count(DISTINCT doc_id) AS docs, (SELECT count(*) FROM occ) / count(DISTINCT doc_id) AS mean FROM lines),
+titles AS (
+  SELECT DISTINCT split_part(substr(text, 12), '&lt/title&gt', 1) AS title FROM wiki_lines
+  WHERE starts_with(text, '&lttitle&gt') AND strpos(substr(text, 12), '&lt/title&gt') > 1
+),
+wanted AS (
+  SELECT DISTINCT title, lower(unnest(regexp_extract_all(title, '[^ \\t\\n\\r\\f[:punct:]]+'))) AS term FROM titles
+),
+scores AS (
+  SELECT title, doc_id, sum((ln(1 + (docs - df + 0.5) / (df + 0.5)) * 2.2 * n / (n + 0.3 + 0.9 * len / mean))::DECIMAL(28, 20)) AS score
+  FROM wanted JOIN per_doc USING (term) JOIN holders USING (term) JOIN lengths USING (doc_id), size
+  GROUP BY title, doc_id
+),
+placed AS (SELECT *, row_number() OVER (PARTITION BY title ORDER BY score DESC, doc_id)::BIGINT AS position FROM scores)
+SELECT title, position, doc_id, score::DOUBLE AS score FROM placed WHERE position <= 10
+"""

@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import graph as ops
-from quarry.operators import search
+from quarry.operators import regions, search
 from quarry.operators.text import stop_list_terms
 from quarry.session import require_checkpoint_dir
 from quarry.sources.snapshots import Snapshots
@@ -69,6 +69,12 @@ def wiki_reciprocal_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.reciprocal_links(ops.graph_nodes(pages), ops.link_edges(pages))
 
 
+def wiki_graph_regions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The largest set of mutually reachable pages, what leads there, what it leads to, and the rest."""
+    pages = _pages(spark, tables_dir)
+    return regions.graph_regions(ops.graph_nodes(pages), ops.link_edges(pages))
+
+
 def wiki_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per dump file: lines, empty, rejected and page lines, links."""
     return ops.file_report(wiki_lines(spark, tables_dir))
@@ -256,3 +262,19 @@ SELECT f.term, f.id, count(*)::BIGINT AS n, any_value(r.rank) AS rank
 FROM found f LEFT JOIN r5 r ON r.id = f.id WHERE f.term NOT IN (SELECT term FROM stop) GROUP BY f.term, f.id
 """,
 )
+
+WIKI_GRAPH_REGIONS_SQL = _PAGES.replace("WITH", "WITH RECURSIVE", 1) + """,
+links AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst AND src IN (SELECT id FROM nodes) AND dst IN (SELECT id FROM nodes)),
+reach AS (SELECT id AS a, id AS b FROM nodes UNION SELECT a, dst FROM reach JOIN links ON b = src),
+components AS (
+  SELECT x.a AS id, min(x.b) AS component, count(*)::BIGINT AS n_nodes
+  FROM reach x JOIN reach y ON x.a = y.b AND x.b = y.a GROUP BY x.a
+),
+core AS (SELECT component FROM components ORDER BY n_nodes DESC, component LIMIT 1)
+SELECT id, component, n_nodes,
+       CASE WHEN component = (SELECT component FROM core) THEN 'core'
+            WHEN (id, (SELECT component FROM core)) IN (SELECT (a, b) FROM reach) THEN 'in'
+            WHEN ((SELECT component FROM core), id) IN (SELECT (a, b) FROM reach) THEN 'out'
+            ELSE 'other' END AS region
+FROM components
+"""

@@ -3,7 +3,7 @@
 import pytest
 
 from conftest import assert_same, data_dir
-from quarry.operators.search import best_pages, related_documents
+from quarry.operators.search import best_pages, related_documents, search_documents
 from quarry.plans import text, wiki
 from test_plans import plan_text
 
@@ -40,3 +40,19 @@ def test_written_index_lists_the_best_pages_first(spark, scratch_dir):
     assert [tuple(r) for r in best_pages(index, [term], k=3).collect()] == own[:3]
     with pytest.raises(ValueError):
         best_pages(index, [])
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_documents_for_titles(spark, scale):
+    assert_same(text.page_document_search(spark, data_dir(scale)), text.PAGE_DOCUMENT_SEARCH_SQL, data_dir(scale))
+
+
+def test_searches_ignore_case_and_repeated_terms(spark):
+    lines = spark.createDataFrame([("a", "Red RED door"), ("b", "red door door"), ("c", "..."), ("d", "blue")], "doc_id string, text string")
+    searches = spark.createDataFrame([("red, Red",), ("RED",), ("?!",), ("green",), ("door blue",)], "title string")
+    found = search_documents(lines, searches, k=2).orderBy("title", "position").collect()
+    best = {}
+    for row in found:
+        best.setdefault(row.title, []).append(row.doc_id)
+    assert best == {"RED": ["a", "b"], "red, Red": ["a", "b"], "door blue": ["d", "b"]}
+    assert search_documents(lines.limit(0), searches).count() == 0
