@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import graph as ops
-from quarry.operators import regions, search
+from quarry.operators import mentions, regions, search
 from quarry.operators.text import stop_list_terms
 from quarry.session import require_checkpoint_dir
 from quarry.sources.snapshots import Snapshots
@@ -130,6 +130,11 @@ def wiki_resolved_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.resolve_links(_pages(spark, tables_dir))
 
 
+def wiki_link_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pages that a page names in its text without linking to them."""
+    return mentions.link_suggestions(wiki_lines(spark, tables_dir))
+
+
 def wiki_search_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every term with the pages that hold it and their ranks, from the highest rank on.
 
