@@ -21,11 +21,12 @@ iterative job given the same ``TMP`` resumes from its last saved step.
 from __future__ import annotations
 
 import argparse
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import canopy, graph, kmeans, placement, ratings, search
+from quarry.operators import canopy, forecast, graph, kmeans, mentions, placement, ratings, regions, search
 from quarry.operators import text as text_ops
 from quarry.plans import clusters
 from quarry.session import list_children, path_exists
@@ -125,6 +126,32 @@ def run_wiki_search_index(spark, args) -> None:
     save_parquet(search.ranked_index(search.page_terms(lines), ranks, stop), args.output)
 
 
+def run_wiki_graph_regions(spark, args) -> None:
+    pages = _pages(spark, args)
+    save_parquet(regions.graph_regions(graph.graph_nodes(pages), graph.link_edges(pages)), args.output)
+
+
+def run_wiki_link_suggestions(spark, args) -> None:
+    lines = named_input(spark, args.input).select("file_name", "line_no", "text").distinct()
+    save_parquet(mentions.link_suggestions(lines), args.output)
+
+
+def run_search_documents(spark, args) -> None:
+    searches = spark.read.text(_need(args.searches, "--searches")).select(F.col("value").alias("title")).distinct()
+    save_parquet(search.search_documents(corpus_input(spark, args.input), searches, args.k), args.output)
+
+
+def run_rating_forecast(spark, args) -> None:
+    lines = named_input(spark, args.input).select("file_name", "line_no", "text", "file_modified").distinct()
+    current = ratings.current_ratings(ratings.current_line_candidates(lines))
+    known, later = forecast.split_by_date(current, args.cutoff)
+    model = forecast.RatingModel(known)
+    save_parquet(model.predict(later.select("item_id", "user_id", "rating")), args.output)
+    errors = model.errors(spark.read.parquet(args.output))
+    if errors:
+        print("root mean squared error: {:.4f}, of the movies' means: {:.4f}".format(*errors))
+
+
 def run_related_documents(spark, args) -> None:
     index = text_ops.inverted_index(corpus_input(spark, args.input), args.min_count)
     save_parquet(search.related_documents(index, args.k), args.output)
@@ -243,7 +270,11 @@ JOBS = {
     "wiki_pages": run_wiki_pages,
     "wiki_resolved_links": run_wiki_resolved_links,
     "wiki_search_index": run_wiki_search_index,
+    "wiki_graph_regions": run_wiki_graph_regions,
+    "wiki_link_suggestions": run_wiki_link_suggestions,
+    "search_documents": run_search_documents,
     "related_documents": run_related_documents,
+    "rating_forecast": run_rating_forecast,
     "rating_parse": run_rating_parse,
     "ratings_clean": run_ratings_clean,
     "current_ratings_upsert": run_current_ratings_upsert,
@@ -270,7 +301,9 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--temp")
     p.add_argument("--stop", help="stop-word file or folder (inverted_index_given_stop_list, wiki_search_index)")
     p.add_argument("--model", help="folder written by save_cluster_model (place_new_movies)")
-    p.add_argument("--k", type=int, default=10, help="rows for each user or document")
+    p.add_argument("--searches", help="text file or folder with one search a line (search_documents)")
+    p.add_argument("--cutoff", type=date.fromisoformat, default=forecast.CUTOFF, help="first day to forecast (rating_forecast)")
+    p.add_argument("--k", type=int, default=10, help="rows for each user, document or search")
     p.add_argument("--min-count", type=int, default=text_ops.STOP_MIN_COUNT)
     p.add_argument("--iterations", type=int, default=graph.ITERATIONS)
     p.add_argument("--rounds", type=int, default=kmeans.ROUNDS)

@@ -230,3 +230,27 @@ def test_recommendations_and_new_movies(spark, scratch_dir):
     cli.main(["place_new_movies", "--input", new, "--output", f"{scratch_dir}/placed", "--model", f"{scratch_dir}/model"], spark)
     placed = {r.item_id: (r.cluster_id, r.distance) for r in spark.read.parquet(f"{scratch_dir}/placed").collect()}
     assert placed["0000004"] == ("0000001", None) and placed["0000003"][1] is not None
+
+
+def test_searches_regions_and_suggestions(spark, scratch_dir):
+    src, corpus, asked = (os.path.join(scratch_dir, name) for name in ("dump", "corpus", "asked"))
+    page = "&lttitle&gt{}&lt/title&gt{}".format
+    write_files(src, {"wiki_000000.txt": [page("A", "[[B]] and C"), page("B", "[[A]]"), page("C", "[[A]]")]})
+    write_files(corpus, {"x.txt": ["red door"], "y.txt": ["blue door"]})
+    write_files(asked, {"searches.txt": ["Blue", "Blue", "green"]})
+    cli.main(["wiki_graph_regions", "--input", src, "--output", f"{scratch_dir}/regions"], spark)
+    regions = sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/regions").collect()))
+    assert regions == [("A", "A", 2, "core"), ("B", "A", 2, "core"), ("C", "C", 1, "in")]
+    cli.main(["wiki_link_suggestions", "--input", src, "--output", f"{scratch_dir}/links"], spark)
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/links").collect()] == [("A", "C", 1)]
+    cli.main(["search_documents", "--input", corpus, "--searches", asked, "--output", f"{scratch_dir}/found"], spark)
+    assert [tuple(r)[:3] for r in spark.read.parquet(f"{scratch_dir}/found").collect()] == [("Blue", 1, "y.txt")]
+
+
+def test_forecast_reports_its_errors(spark, scratch_dir, capsys):
+    src = f"{scratch_dir}/ratings"
+    write_files(src, {"mv_0000001.txt": ["1,4,2005-01-01", "2,2,2005-01-01", "3,3,2006-01-01"]})
+    args = ["rating_forecast", "--input", src, "--output", f"{scratch_dir}/forecast", "--cutoff", "2006-01-01"]
+    cli.main(args, spark)
+    assert [tuple(r) for r in spark.read.parquet(f"{scratch_dir}/forecast").collect()] == [("0000001", "3", 3.0, 3.0)]
+    assert "error: 0.0000, of the movies' means: 0.0000" in capsys.readouterr().out
