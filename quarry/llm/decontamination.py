@@ -25,6 +25,9 @@ from quarry.session import cut_lineage
 #: Text bytes that a task turns into windows at a time; each word begins a window of several words.
 ITEM_BYTES = 1 << 19
 
+#: A word as ``split_alphanumeric`` cuts texts into.
+WORD_PATTERN = r"[0-9A-Za-z[^\x00-\x7F]]+"
+
 
 def benchmark_passages(
     docs: DataFrame,
@@ -79,9 +82,12 @@ def benchmark_passages(
         )
     )
     id_type = rows.schema["id"].dataType.simpleString()
+    # The texts themselves are no longer needed, so they are not moved to what was found in them.
+    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("long")
     return (
-        rows.join(cut_lineage(found), "row", "left")
-        .select("id", "text", "places", F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
+        rows.select("row", "id", n_words.alias("n_words"))
+        .join(cut_lineage(found), "row", "left")
+        .select("id", "n_words", "places", F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"))
         .mapInArrow(
             _spans,
             f"id {id_type}, n_words long, n_hit long, item_ids array<string>,"
@@ -176,23 +182,21 @@ def _batch(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
 
 
 def _spans(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of words in each text, and the stretches that the windows at its ``places`` cover."""
+    """The stretches of each text that the windows at its ``places`` cover, and the words in them."""
     span = pa.struct([("start", pa.int64()), ("length", pa.int64())])
-    for batch in slices(batches, "text"):
-        counts, hits, spans = [], [], []
-        for text, places in zip(texts(batch.column("text")), batch.column("places").to_pylist()):
-            total = len(split_alphanumeric(text))
+    for batch in batches:
+        hits, spans = [], []
+        for total, places in zip(batch.column("n_words").to_pylist(), batch.column("places").to_pylist()):
             hit = np.zeros(total, bool)
             for size in {p["size"] for p in places or []}:
                 hit |= covered(np.array([p["start"] for p in places if p["size"] == size]), size, total)
             edges = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]]))).reshape(-1, 2).tolist()
-            counts.append(total)
             hits.append(int(hit.sum()))
             spans.append([{"start": a, "length": b - a} for a, b in edges])
         yield pa.record_batch(
             {
                 "id": batch.column("id"),
-                "n_words": pa.array(counts, pa.int64()),
+                "n_words": batch.column("n_words"),
                 "n_hit": pa.array(hits, pa.int64()),
                 "item_ids": batch.column("item_ids"),
                 "spans": pa.array(spans, pa.list_(span)),
