@@ -367,3 +367,14 @@ def test_clusters_do_not_depend_on_carrying_products(spark):
     _, _, _, space, seeds = _pipeline(spark, rows)
     means = [sorted(map(tuple, kmeans.kmeans(space, seeds, 3, carried_ratings=n)[0].means().collect())) for n in (0, 10**9)]
     assert means[0] == means[1]
+
+
+def test_only_clusters_within_reach_are_asked_for_a_common_canopy(spark):
+    # Every two items share the raters a and b, so all clusters are open to all items.
+    n = 30
+    rows = [(str(i), u, 1.0) for i in range(10, 10 + n) for u in "ab"]
+    rows += [(str(i), f"{i}-{k}", 5.0) for i in range(10, 10 + n) for k in range(i)]
+    _, _, _, space, seeds = _pipeline(spark, rows)
+    near = kmeans._nearest_open(space, seeds, kmeans._dot_products(space, kmeans._whole_totals(seeds)))
+    assert near.count() <= 3 * n
+    assert {r.item_id: (r.cluster_id, r.distance) for r in kmeans.assign(space, seeds).collect()} == Model(rows).run(1)[1][0]
