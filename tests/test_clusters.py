@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir, duckdb_rows
-from quarry.operators import canopy, kmeans
+from quarry.operators import blocks, canopy, kmeans
 from quarry.plans import clusters, ratings
 
 
@@ -378,3 +378,33 @@ def test_only_clusters_within_reach_are_asked_for_a_common_canopy(spark):
     near = kmeans._nearest_open(space, seeds, kmeans._dot_products(space, kmeans._whole_totals(seeds)))
     assert near.count() <= 3 * n
     assert {r.item_id: (r.cluster_id, r.distance) for r in kmeans.assign(space, seeds).collect()} == Model(rows).run(1)[1][0]
+
+
+# With small blocks, some items and clusters are too large for one.
+@pytest.mark.parametrize("block_ratings", [12, 1 << 21])
+def test_products_in_blocks_give_the_same_clusters(spark, monkeypatch, block_ratings):
+    monkeypatch.setattr(blocks, "BLOCK_RATINGS", block_ratings)
+    rng = random.Random(7)
+    rows = [(str(i), str(u), rng.choice([0.0, 1.0, 2.5, 5.0])) for i in range(10, 50) for u in rng.sample(range(40), rng.randint(1, 18))]
+    clean = _cells(spark, rows)
+    centres = canopy.canopy_centers(clean)
+    space = kmeans.item_space(clean, canopy.canopy_membership(clean, centres), blocked_ratings=0)
+    assert space.large.isEmpty() == (block_ratings > 12)
+    centroids, history = kmeans.kmeans(space, kmeans.seed_centroids(space, centres), 2, keep_assignments=True)
+    _, first, last = Model(rows).run(2)
+    for got, want in zip([*history, kmeans.assign(space, centroids)], [*first, last]):
+        assert {r.item_id: (r.cluster_id, r.distance) for r in got.collect()} == want
+
+
+def test_blocks_give_back_only_products_within_reach(spark):
+    # Every two items share the raters a and b, but are far apart.
+    n = 30
+    rows = [(str(i), u, 1.0) for i in range(10, 10 + n) for u in "ab"]
+    rows += [(str(i), f"{i}-{k}", 5.0) for i in range(10, 10 + n) for k in range(i)]
+    clean = _cells(spark, rows)
+    centres = canopy.canopy_centers(clean)
+    space = kmeans.item_space(clean, canopy.canopy_membership(clean, centres), blocked_ratings=0)
+    seeds = kmeans.seed_centroids(space, centres)
+    limits = spark.createDataFrame([(str(i), 0.0) for i in range(10, 10 + n)], "item_id string, limit double")
+    assert kmeans._dot_products(space, kmeans._whole_totals(seeds)).count() == n * n
+    assert {(r.item_id, r.cluster_id) for r in kmeans._products_within(space, seeds, limits).collect()} == {(str(i), str(i)) for i in range(10, 10 + n)}
