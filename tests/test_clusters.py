@@ -418,3 +418,16 @@ def test_legacy_mode_in_blocks(spark):
     final = kmeans.assign(space, kmeans.compat_kmeans(space, kmeans.seed_centroids(space, centres), rounds=2))
     got = {r.cluster_id: r.members for r in kmeans.cluster_members(final).collect()}
     assert got == {"1": ["1", "8", "9"], "3": ["2", "3", "4"], "5": ["5", "6"], "7": ["7"]}
+
+
+def test_blocks_give_back_only_the_nearest_open_cluster(spark):
+    # Every two items share the raters a and b, so all clusters are open and within the limit.
+    n = 12
+    rows = [(str(i), u, 1.0) for i in range(10, 10 + n) for u in "ab"]
+    rows += [(str(i), f"{i}-{k}", 5.0) for i in range(10, 10 + n) for k in range(i)]
+    clean = _cells(spark, rows)
+    centres = canopy.canopy_centers(clean)
+    space = kmeans.item_space(clean, canopy.canopy_membership(clean, centres), blocked_ratings=0)
+    limits = spark.createDataFrame([(str(i), 1e9) for i in range(10, 10 + n)], "item_id string, limit double")
+    near = kmeans._products_within(space, kmeans.seed_centroids(space, centres), limits)
+    assert sorted((r.item_id, r.cluster_id) for r in near.collect()) == [(str(i), str(i)) for i in range(10, 10 + n)]
