@@ -431,3 +431,19 @@ def test_blocks_give_back_only_the_nearest_open_cluster(spark):
     limits = spark.createDataFrame([(str(i), 1e9) for i in range(10, 10 + n)], "item_id string, limit double")
     near = kmeans._products_within(space, kmeans.seed_centroids(space, centres), limits)
     assert sorted((r.item_id, r.cluster_id) for r in near.collect()) == [(str(i), str(i)) for i in range(10, 10 + n)]
+
+
+def test_distances_in_blocks_are_those_of_every_open_cluster(spark, monkeypatch):
+    # Blocks this small hold neither all items nor all ratings of the largest ones.
+    monkeypatch.setattr(blocks, "BLOCK_RATINGS", 12)
+    rng = random.Random(3)
+    rows = [(str(i), str(u), rng.choice([0.0, 1.0, 2.5, 5.0])) for i in range(10, 30) for u in rng.sample(range(30), rng.randint(1, 16))]
+    clean = _cells(spark, rows)
+    centres = canopy.canopy_centers(clean)
+    space = kmeans.item_space(clean, canopy.canopy_membership(clean, centres), blocked_ratings=0)
+    seeds = kmeans.seed_centroids(space, centres)
+    monkeypatch.setattr(kmeans, "_all_open", None)  # it joins all members of a canopy with each other
+    got = {(r.item_id, r.cluster_id): r.distance for r in kmeans.candidate_distances(space, seeds).collect()}
+    m = Model(rows)
+    open_pairs = {(i, c) for i in m.items for c in m.centres if m.canopies[i] & m.canopies[c]}
+    assert got == {(i, c): float(sum((m.vec[i].get(u, 0) - m.vec[c].get(u, 0)) ** 2 for u in m.users[i] | m.users[c])) for i, c in open_pairs}
