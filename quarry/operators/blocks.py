@@ -153,7 +153,8 @@ class _Side:
         )
 
 
-def _dots(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...]) -> np.ndarray:
+def dot_products(a: tuple[np.ndarray, ...], b: tuple[np.ndarray, ...]) -> np.ndarray:
+    """The dot products of all ids of two blocks, given as weights, sorted users, places of ids and totals."""
     (a_weights, a_users, a_places, a_totals), (b_weights, b_users, b_places, b_totals) = a, b
     first = np.searchsorted(a_users, b_users)
     n = np.searchsorted(a_users, b_users, "right") - first
@@ -197,14 +198,14 @@ def _rows(items: _Side, clusters: _Side, dots: np.ndarray, pairs: np.ndarray) ->
 
 def _all_open(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for items, clusters, _ in _sides(batches):
-        dots = _dots(items.ratings, clusters.ratings)
+        dots = dot_products(items.ratings, clusters.ratings)
         for pairs in _with_common_canopy(items, clusters, np.arange(dots.size)):
             yield _rows(items, clusters, dots, pairs)
 
 
 def _nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for items, clusters, row in _sides(batches):
-        dots = _dots(items.ratings, clusters.ratings)
+        dots = dot_products(items.ratings, clusters.ratings)
         limit_of = dict(zip(row["limited"] or (), row["limits"] or ()))
         limits = np.array([limit_of.get(x, -np.inf) for x in row["ids"]])[:, None]
         _, _, places, totals = clusters.ratings

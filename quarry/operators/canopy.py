@@ -29,7 +29,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ratings import STRONG, WEAK, co_rating_counts, item_users, strong_pairs
+from quarry.operators.ratings import STRONG, WEAK, item_users, often_rated_together, strong_pairs
 from quarry.session import cut_lineage, with_positions
 
 # Items in the first range of ids among which centres are chosen.
@@ -105,8 +105,9 @@ def canopy_centers(clean: DataFrame, strong: int = STRONG, first_range: int = FI
         if end >= last:
             break
         later = left.where(F.col("position") > end)
-        by_centre = co_rating_counts(item_users(later), item_users(part.join(chosen, "item_id", "left_semi")))
-        covered = by_centre.where(F.col("n") >= strong).select(F.col("item_a").alias("item_id")).distinct()
+        by_centre = often_rated_together(item_users(later), item_users(part.join(chosen, "item_id", "left_semi")), strong)
+        # Written first, this short list is sent to the ratings and not joined by a shuffle of them.
+        covered = cut_lineage(by_centre.select(F.col("item_a").alias("item_id")).distinct())
         left, end = cut_lineage(later.join(covered, "item_id", "left_anti")), end * 4
     return reduce(DataFrame.unionByName, centres)
 
@@ -155,10 +156,8 @@ def canopy_membership(clean: DataFrame, centres: DataFrame, weak: int = WEAK) ->
 
 def membership_of(cells: DataFrame, centre_cells: DataFrame, weak: int = WEAK) -> DataFrame:
     """``canopy_membership`` from the ``item_id, user_id`` of the items and those of the centres."""
-    return (
-        co_rating_counts(cells, centre_cells)
-        .where(F.col("n") >= weak)
-        .select(F.col("item_a").alias("item_id"), F.col("item_b").alias("canopy_id"))
+    return often_rated_together(cells, centre_cells, weak).select(
+        F.col("item_a").alias("item_id"), F.col("item_b").alias("canopy_id")
     )
 
 

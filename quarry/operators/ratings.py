@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.ratings import HEADER_PATTERN, item_id, parse_date, parsed, rejection_reason
+from quarry.operators import overlap
+from quarry.session import cut_lineage
 from quarry.sources.snapshots import Snapshots
 
 # Association thresholds: items sharing this many raters are weakly/strongly associated.
@@ -27,6 +29,10 @@ STRONG = 8
 # split into buckets (see ``co_rating_counts``).
 PAIR_BUDGET = 1 << 22
 
+# Pairs formed by all raters together from which on common raters are counted in
+# blocks.  With fewer, joining the items of each rater is faster.
+BLOCKED_PAIRS = 1 << 26
+
 
 def parsed_lines(lines: DataFrame) -> DataFrame:
     """Every line with the fields of its rating, NULL unless the line is valid:
@@ -268,6 +274,34 @@ def co_rating_counts(
     return pairs.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("n"))
 
 
+def often_rated_together(
+    left: DataFrame, right: DataFrame, at_least: int, least_share: float = 0.0, blocked_pairs: int = BLOCKED_PAIRS
+) -> DataFrame:
+    """``item_a, item_b, n`` of the pairs with ``at_least`` or more common raters.
+
+    Both inputs are ``(item_id, user_id)`` with each pair at most once, and are read
+    several times.  If ``right`` is ``left``, each pair of two items comes once, with
+    ``item_a < item_b``.  Pairs that have less than ``least_share`` of all their raters
+    in common may be left out as well.
+    """
+    same = right is left
+    if not same:
+        # Other raters form no pairs.  Written first, a small right side is sent to every task.
+        right = cut_lineage(right)
+        left = cut_lineage(left.join(right.select("user_id").distinct(), "user_id", "left_semi"))
+    sides = left.select("user_id", F.lit(1).alias("l"), F.lit(int(same)).alias("r"))
+    if not same:
+        sides = sides.unionByName(right.select("user_id", F.lit(0).alias("l"), F.lit(1).alias("r")))
+    raters = sides.groupBy("user_id").agg((F.sum("l") * F.sum("r")).alias("pairs"))
+    # Blocks know raters by their hash, so no two may have the same.
+    hashes = raters.groupBy(F.xxhash64("user_id")).agg(F.count(F.lit(1)).alias("n"), F.sum("pairs").alias("pairs"))
+    most, pairs = hashes.agg(F.max("n"), F.sum("pairs")).first()
+    if most == 1 and pairs >= blocked_pairs:
+        packed = overlap.pack(left)
+        return overlap.common_users(packed, packed if same else overlap.pack(right), at_least, least_share)
+    return co_rating_counts(left, right, ordered=same).where(F.col("n") >= at_least)
+
+
 def item_users(clean: DataFrame) -> DataFrame:
     """The ``(item_id, user_id)`` cells of the clean ratings."""
     return clean.select("item_id", "user_id")
@@ -275,24 +309,20 @@ def item_users(clean: DataFrame) -> DataFrame:
 
 def item_associations(clean: DataFrame, weak: int = WEAK, strong: int = STRONG) -> DataFrame:
     """Item pairs with ``weak`` or more common raters: ``item_a, item_b, n, is_strong``."""
-    cells = item_users(clean)
-    return (
-        co_rating_counts(cells, cells, ordered=True)
-        .where(F.col("n") >= weak)
-        .withColumn("is_strong", F.col("n") >= strong)
-    )
+    cells = cut_lineage(item_users(clean))
+    return often_rated_together(cells, cells, weak).withColumn("is_strong", F.col("n") >= strong)
 
 
 def strong_pairs(clean: DataFrame, strong: int = STRONG) -> DataFrame:
     """Ordered item pairs with ``strong`` or more common raters: ``item_a, item_b, n``.
 
     An item with fewer than ``strong`` raters has no strong partner, so such
-    items are dropped before the self join.
+    items are dropped before pairs are counted.
     """
     cells = item_users(clean)
     big = cells.groupBy("item_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= strong)
-    cells = cells.join(big.select("item_id"), "item_id", "left_semi")
-    return co_rating_counts(cells, cells, ordered=True).where(F.col("n") >= strong)
+    cells = cut_lineage(cells.join(big.select("item_id"), "item_id", "left_semi"))
+    return often_rated_together(cells, cells, strong)
 
 
 # Pairs kept by the similarity search: every pair at or above this Jaccard
@@ -309,10 +339,10 @@ def similar_items(clean: DataFrame, threshold: float = JACCARD_CUT) -> DataFrame
     ``threshold`` times the size of the larger, and each item needs two
     raters; the co-rating counts then give the exact intersection.
     """
-    cells = item_users(clean)
-    sizes = cells.groupBy("item_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2)
+    cells = cut_lineage(item_users(clean))
+    sizes = cut_lineage(cells.groupBy("item_id").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") >= 2))
     cells = cells.join(sizes.select("item_id"), "item_id", "left_semi")
-    pairs = co_rating_counts(cells, cells, ordered=True)
+    pairs = often_rated_together(cells, cells, 1, threshold)
     sa = sizes.select(F.col("item_id").alias("item_a"), F.col("k").alias("ka"))
     sb = sizes.select(F.col("item_id").alias("item_b"), F.col("k").alias("kb"))
     j = pairs.join(sa, "item_a").join(sb, "item_b")

@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same, data_dir, duckdb_rows
+from quarry.operators import overlap
 from quarry.operators import ratings as ops
 from quarry.plans import ratings
+from quarry.session import cut_lineage
+from test_plans import plan_text
 
 CASES = [
     ("rating_parse", ratings.rating_parse, ratings.RATING_PARSE_SQL),
@@ -150,3 +153,30 @@ def test_rater_counts_of_rarely_rated_movies(spark):
     rows = [(f"m{n}", f"u{u}") for n in range(1, 31) for u in range(n) for _ in range(2)]
     counts = ops.approx_movie_raters(spark.createDataFrame(rows, "item_id string, user_id string")).collect()
     assert {r.item_id: r.n_users_est for r in counts} == {f"m{n}": n for n in range(1, 31)}
+
+
+def test_common_raters_counted_in_blocks(spark):
+    # Made-up ratings: one rater of everything, one item that everyone rated and a few more of both.
+    users = {f"{i:02}": {str(u) for u in range(60) if u == 0 or i == 7 or (i * u) % 11 in (1, 2)} for i in range(20)}
+    common = {(a, b): len(users[a] & users[b]) for a in users for b in users}
+    rows = [(i, u) for i in users for u in users[i]]
+    cells = cut_lineage(spark.createDataFrame(rows, "item_id string, user_id string").coalesce(1))
+    some = cells.where("item_id < '05'")
+    every = sorted((a, b, n) for (a, b), n in common.items() if a < b and n >= 2)
+    with_some = sorted((a, b, n) for (a, b), n in common.items() if b < "05" and n >= 8)
+    assert every and with_some
+    pairs = ops.often_rated_together(cells, cells, 2, blocked_pairs=0)
+    assert "Exchange" not in plan_text(pairs).replace("BroadcastExchange", "")  # no pair is shuffled
+    assert sorted(map(tuple, pairs.collect())) == every
+    assert sorted(map(tuple, ops.often_rated_together(cells, some, 8, blocked_pairs=0).collect())) == with_some
+    # The item that everyone rated is too large for blocks of this size.
+    small = overlap.pack(cells, block_ratings=40)
+    assert small.parts and small.whole > 1
+    assert sorted(map(tuple, overlap.common_users(small, small, 2).collect())) == every
+    assert sorted(map(tuple, overlap.common_users(small, overlap.pack(some), 8).collect())) == with_some
+
+
+def test_blocks_give_back_only_similar_items(spark):
+    rows = [("a", u) for u in "123456"] + [("b", u) for u in "12345"] + [("c", u) for u in "1789"]
+    packed = overlap.pack(spark.createDataFrame(rows, "item_id string, user_id string"))
+    assert [tuple(r) for r in overlap.common_users(packed, packed, least_share=5 / 6).collect()] == [("a", "b", 5)]
